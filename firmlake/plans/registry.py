@@ -53,6 +53,12 @@ LEAD_RENAMES = {
     "coordonneeLambertOrdonneeEtablissement": "y_lambert_93",
 }
 
+LABELLED_LEAD_COLUMNS = [
+    "siret", "company_name", "industry_code", "staff_size_range", "company_type", "address", "city",
+    "zip_code", "creation_date", "x_lambert_93", "y_lambert_93", "industry_description",
+    "industry_group_65", "industry_sector_40",
+]
+
 REGISTRATION_FIELDS = [
     "company_name", "siren", "nic", "legal_form", "industry_code", "activity_sector", "address",
     "postal_code", "city", "department_code", "department_name", "region", "registration_date",
@@ -200,7 +206,7 @@ def label_leads(leads: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("intitule_naf_65").alias("industry_group_65"),
         F.col("intitule_naf_40").alias("industry_sector_40"),
     ).where(F.col("industry_code").isNotNull())
-    return lookup_join(renamed, lookup, "industry_code", "left")
+    return lookup_join(renamed, lookup, "industry_code", "left").select(*LABELLED_LEAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- conformed sources

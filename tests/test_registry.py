@@ -14,3 +14,23 @@ from conftest import assert_same_rows, duck_for
 def test_lead_list_matches_sql(spark, request, scale):
     base = request.getfixturevalue(scale)
     assert_same_rows(registry.lead_list(spark, base), duck_for(base), reference_sql.load("build_leads"))
+
+
+ORACLE_JOBS = {
+    "label_leads": registry.labelled_leads,
+    "prepare_activity_codes": registry.activity_codes,
+    "prepare_registrations": registry.registrations,
+    "prepare_certifications": registry.certifications,
+    "prepare_prospects": registry.prospects,
+    "prepare_stock": registry.stock,
+    "build_postal_reference": registry.postal_reference,
+    "key_universe": registry.establishment_keys,
+    "build_golden_records": registry.golden_records,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_JOBS))
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_registry_job_matches_sql(spark, request, scale, name):
+    base = request.getfixturevalue(scale)
+    assert_same_rows(ORACLE_JOBS[name](spark, base), duck_for(base), reference_sql.load(name))
