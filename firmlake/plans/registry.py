@@ -211,6 +211,10 @@ def label_leads(leads: DataFrame, codes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- conformed sources
 
+def _order_if_present(df: DataFrame) -> list[F.Column]:
+    return [F.col(ORDER_COL)] if ORDER_COL in df.columns else []
+
+
 def conform_registrations(reg: DataFrame) -> DataFrame:
     """Registration fields under their target names, keyed by the composed SIRET."""
     siren = pad_identifier("siren", 9)
@@ -232,7 +236,7 @@ def conform_registrations(reg: DataFrame) -> DataFrame:
         F.col("date_radiation").cast("string").alias("radiation_date"),
         F.col("statut").cast("string").alias("status"),
         F.col("geolocalisation").cast("string").alias("geolocation"),
-        F.col(ORDER_COL),
+        *_order_if_present(reg),
     )
 
 
@@ -247,7 +251,7 @@ def conform_certifications(cert: DataFrame) -> DataFrame:
     for out, src in CERTIFICATION_FIELDS.items():
         c = normalize_postal_code(src) if out == "rge_postal_code" else F.col(src).cast("string")
         cols.append(c.alias(out))
-    return cert.select(*cols, F.col(ORDER_COL))
+    return cert.select(*cols, *_order_if_present(cert))
 
 
 def prepare_certifications(cert: DataFrame) -> DataFrame:
