@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex flag (?U) makes \s match every Unicode white-space character
-# (tabs, no-break spaces, ...), not just ASCII ones.
-_UNICODE_SPACE_RUN = r"(?U)\s+"
-_UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: ASCII tab to carriage return, space,
+# next line, no-break space, ogham space mark, the spaces U+2000 to U+200A,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.  Spelled out because an explicit class is much
+# faster in Java regex than the (?U) Unicode-class flag, and matches the same set.
+UNICODE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_UNICODE_SPACE_RUN = UNICODE_SPACE + "+"
+_UNICODE_EDGE_SPACE = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
 
 
 def _text(c: Column | str) -> Column:
@@ -68,7 +72,8 @@ def strip_unicode(c: Column | str) -> Column:
 
 def collapse_spaces(c: Column | str) -> Column:
     """Collapse every run of Unicode white space to one space and strip the ends."""
-    return strip_unicode(F.regexp_replace(_text(c), _UNICODE_SPACE_RUN, " "))
+    # After collapsing, the only white space left is single ASCII spaces.
+    return F.trim(F.regexp_replace(_text(c), _UNICODE_SPACE_RUN, " "))
 
 
 def format_address(*parts: Column | str) -> Column:

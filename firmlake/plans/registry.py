@@ -11,11 +11,11 @@ Data flow::
 :func:`first_non_null_by_key` over the ``_pos`` file-order column that the
 readers attach, so results do not depend on partitioning.
 
-``build_golden_records`` does not collapse each source and then chain joins.
-The sources carry disjoint columns, so it stacks every conformed source row in
-one union and collapses all of them with a single aggregation by SIRET: one
-shuffle for the merge (plus the establishment/legal-unit join), with partial
-aggregation before it.  The two lookups are broadcast after a size check.
+``build_golden_records`` collapses each source with its own aggregation by
+SIRET (partial aggregation first, so a heavily repeated key is reduced before
+the shuffle), then joins the collapsed sources with full outer joins on
+SIRET, which give the key universe directly.  Stock and prospect fields come from one join of establishments to
+legal units.  The two lookups are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from firmlake.functions.normalize import (compose_siret, date_text, format_addre
 from firmlake.operators.consolidate import (drop_blank_keys, first_non_null_by_key,
                                             key_universe, lookup_join, survive,
                                             union_ranked)
-from firmlake.sources.tables import ORDER_COL, read_table
+from firmlake.sources.tables import ORDER_COL, read_table, spread
 
 # ---------------------------------------------------------------- schemas
 
@@ -261,24 +261,6 @@ def prepare_certifications(cert: DataFrame) -> DataFrame:
         .select("siret", *fields)
 
 
-def _prospect_values(match: F.Column | None = None) -> list[F.Column]:
-    def keep(c: F.Column) -> F.Column:
-        return c if match is None else F.when(match, c)
-    return [
-        keep(lead_name("denominationUniteLegale", "enseigne1Etablissement", "prenom1UniteLegale",
-                       "nomUniteLegale")).alias("pros_company_name"),
-        keep(normalize_industry_code("activitePrincipaleEtablissement")).alias("pros_industry_code"),
-        keep(F.col("trancheEffectifsEtablissement").cast("string")).alias("pros_staff_size"),
-        keep(F.col("categorieEntreprise").cast("string")).alias("pros_company_type"),
-        keep(_address()).alias("pros_address"),
-        keep(F.col("libelleCommuneEtablissement").cast("string")).alias("pros_city"),
-        keep(normalize_postal_code("codePostalEtablissement")).alias("pros_postal_code"),
-        keep(date_text("dateCreationUniteLegale")).alias("pros_creation_date"),
-        keep(number_text("coordonneeLambertAbscisseEtablissement")).alias("pros_x_lambert_93"),
-        keep(number_text("coordonneeLambertOrdonneeEtablissement")).alias("pros_y_lambert_93"),
-    ]
-
-
 def prepare_prospects(leads: DataFrame) -> DataFrame:
     """One row of ``pros_`` fields per padded SIRET of the lead list.
 
@@ -322,27 +304,43 @@ def conform_establishment_sources(est: DataFrame, units: DataFrame, with_prospec
         F.col(ORDER_COL).alias("_upos"), pad_identifier("siren", 9).alias("_k"))
     j = e.join(u, "_k", "left")
     matched = F.col("_usiren").isNotNull()
-    cols = [
-        pad_identifier("siret", 14).alias("siret"),
-        F.col("_k").alias("stock_siren"),
-        normalize_industry_code("activitePrincipaleEtablissement").alias("stock_industry_code"),
-        F.col("trancheEffectifsEtablissement").cast("string").alias("stock_staff_size"),
-        normalize_postal_code("codePostalEtablissement").alias("stock_postal_code"),
-        F.col("libelleCommuneEtablissement").cast("string").alias("stock_city"),
-        _address().alias("stock_address"),
-        number_text("coordonneeLambertAbscisseEtablissement").alias("stock_x_lambert_93"),
-        number_text("coordonneeLambertOrdonneeEtablissement").alias("stock_y_lambert_93"),
+    # Fields shared by the stock and the prospects are computed once here; the
+    # second projection only references them.
+    shared = j.select(
+        pad_identifier("siret", 14).alias("siret"), F.col("_k"),
+        normalize_industry_code("activitePrincipaleEtablissement").alias("_industry"),
+        F.col("trancheEffectifsEtablissement").cast("string").alias("_staff"),
+        normalize_postal_code("codePostalEtablissement").alias("_postal"),
+        F.col("libelleCommuneEtablissement").cast("string").alias("_city"),
+        _address().alias("_address"),
+        number_text("coordonneeLambertAbscisseEtablissement").alias("_x"),
+        number_text("coordonneeLambertOrdonneeEtablissement").alias("_y"),
         F.when(matched, legal_name("denominationUniteLegale", "nomUniteLegale",
                                    "prenom1UniteLegale")).alias("stock_company_name"),
-        F.col("categorieEntreprise").cast("string").alias("stock_company_type"),
-        date_text("dateCreationUniteLegale").alias("stock_creation_date"),
+        lead_name("denominationUniteLegale", "enseigne1Etablissement", "prenom1UniteLegale",
+                  "nomUniteLegale").alias("_lead_name"),
+        F.col("categorieEntreprise").cast("string").alias("_type"),
+        date_text("dateCreationUniteLegale").alias("_created"),
+        F.coalesce(F.col("siren") == F.col("_usiren"), F.lit(False)).alias("_raw_match"),
+        F.struct(F.col("_epos").alias("a"), F.coalesce(F.col("_upos"), F.lit(-1)).alias("b")).alias(ORDER_COL),
+    )
+    cols = [
+        F.col("siret"), F.col("_k").alias("stock_siren"), F.col("_industry").alias("stock_industry_code"),
+        F.col("_staff").alias("stock_staff_size"), F.col("_postal").alias("stock_postal_code"),
+        F.col("_city").alias("stock_city"), F.col("_address").alias("stock_address"),
+        F.col("_x").alias("stock_x_lambert_93"), F.col("_y").alias("stock_y_lambert_93"),
+        F.col("stock_company_name"), F.col("_type").alias("stock_company_type"),
+        F.col("_created").alias("stock_creation_date"),
     ]
     if with_prospects:
-        raw_match = F.coalesce(F.col("siren") == F.col("_usiren"), F.lit(False))
-        cols += _prospect_values(raw_match)
-    cols.append(F.struct(F.col("_epos").alias("a"), F.coalesce(F.col("_upos"), F.lit(-1)).alias("b"))
-                .alias(ORDER_COL))
-    return j.select(*cols)
+        keep = F.col("_raw_match")
+        cols += [F.when(keep, F.col(src)).alias(dst) for src, dst in (
+            ("_lead_name", "pros_company_name"), ("_industry", "pros_industry_code"),
+            ("_staff", "pros_staff_size"), ("_type", "pros_company_type"), ("_address", "pros_address"),
+            ("_city", "pros_city"), ("_postal", "pros_postal_code"), ("_created", "pros_creation_date"),
+            ("_x", "pros_x_lambert_93"), ("_y", "pros_y_lambert_93"))]
+    cols.append(F.col(ORDER_COL))
+    return shared.select(*cols)
 
 
 def prepare_stock(est: DataFrame, units: DataFrame) -> DataFrame:
@@ -376,26 +374,23 @@ def build_postal_reference(places: DataFrame, departments: DataFrame, routing: D
 
 # ---------------------------------------------------------------- golden records
 
-def _as_pair_order(df: DataFrame) -> DataFrame:
-    return df.withColumn(ORDER_COL, F.struct(F.col(ORDER_COL).alias("a"), F.lit(-1).cast("bigint").alias("b")))
-
-
 def merge_sources(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFrame) -> DataFrame:
     """Collapsed source fields per key of the key universe, before survivorship.
 
-    All conformed rows of the four sources go into one union and are collapsed
-    with one aggregation by SIRET; NULL and empty keys are then dropped, which
-    is the key universe.  Equivalent to collapsing each source and left-joining
-    them onto the universe, with one shuffle instead of several.
+    Each source is collapsed by its own aggregation on SIRET, carrying only its
+    own columns, and blank keys are dropped.  Every collapsed source then has
+    unique keys, so a chain of full outer joins on SIRET yields exactly the key
+    universe with each source's fields, the same as left-joining the sources
+    onto the universe, without scanning the sources again for it.  The chain
+    starts with the two smaller sources, whose collapsed outputs are already
+    co-partitioned; only their joined result is shuffled to meet the
+    establishment collapse, which stays where its aggregation left it.
     """
-    stacked = (
-        _as_pair_order(conform_registrations(reg))
-        .unionByName(_as_pair_order(conform_certifications(cert)), allowMissingColumns=True)
-        .unionByName(conform_establishment_sources(est, units), allowMissingColumns=True)
-    )
-    fields = REGISTRATION_FIELDS + list(CERTIFICATION_FIELDS) + STOCK_FIELDS + PROSPECT_FIELDS
-    merged = first_non_null_by_key(stacked, "siret", columns=fields)
-    return drop_blank_keys(merged, "siret")
+    reg_a = drop_blank_keys(prepare_registrations(reg), "siret")
+    cert_a = drop_blank_keys(prepare_certifications(cert), "siret")
+    est_a = drop_blank_keys(first_non_null_by_key(conform_establishment_sources(est, units), "siret",
+                                                  columns=STOCK_FIELDS + PROSPECT_FIELDS), "siret")
+    return reg_a.join(cert_a, "siret", "full").join(est_a, "siret", "full")
 
 
 def build_golden_records(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFrame,
@@ -412,6 +407,10 @@ def build_golden_records(reg: DataFrame, cert: DataFrame, est: DataFrame, units:
 
 # ---------------------------------------------------------------- from stored tables
 
+# Tables whose rows go through many normalizers before any shuffle.
+_SPREAD_TABLES = {"establishments", "registrations", "certifications"}
+
+
 class RegistryTables:
     """The registry inputs stored as ``<base_dir>/<name>.parquet``."""
 
@@ -420,7 +419,9 @@ class RegistryTables:
         self.base_dir = base_dir
 
     def get(self, name: str, with_order: bool = False) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name, with_order=with_order)
+        """The table; inputs of expensive per-row work are spread over the cores when small."""
+        df = read_table(self.spark, self.base_dir, name, with_order=with_order)
+        return spread(df) if name in _SPREAD_TABLES else df
 
     def golden_inputs(self) -> dict[str, DataFrame]:
         return dict(

@@ -86,5 +86,14 @@ def write_parquet(df: DataFrame, path: str, if_exists: str = "error") -> bool:
     return True
 
 
-def order_of(df: DataFrame) -> Column:
-    return F.col(ORDER_COL) if ORDER_COL in df.columns else F.monotonically_increasing_id()
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A small file can come as one or two row groups, leaving most cores idle
+    for expensive per-row expressions; large inputs already have many more
+    partitions than cores and pass through unchanged (no shuffle).  Any
+    file-order column must be attached before, as it is by the readers.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
