@@ -126,3 +126,12 @@ def null_tokens_to_null(c: Column | str, tokens: list[str]) -> Column:
     if not tokens:
         return col
     return F.when(~col.isin(*tokens), col)
+
+
+def siret_problem(key: Column | str) -> Column:
+    """Why an establishment key cannot be valid (``null_key``, ``non_digit``,
+    ``wrong_length``, first match), or NULL when it can."""
+    k = F.col(key) if isinstance(key, str) else key
+    return (F.when(k.isNull(), F.lit("null_key"))
+            .when(k.rlike("[^0-9]"), F.lit("non_digit"))
+            .when(F.length(k) != 14, F.lit("wrong_length")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.normalize import (normalize_industry_code, normalize_postal_code,
-                                          pad_identifier, strip_unicode)
+                                          pad_identifier, siret_problem, strip_unicode)
 from firmlake.operators.consolidate import drop_blank_keys, lookup_join
 from firmlake.plans import registry
 from firmlake.session import checkpoint_dir
@@ -112,16 +112,9 @@ def duplicate_source_keys(est: DataFrame, reg: DataFrame, cert: DataFrame, codes
     return out
 
 
-def key_problem(key: F.Column) -> F.Column:
-    """Why an establishment key cannot be valid, or NULL when it can."""
-    return (F.when(key.isNull(), F.lit("null_key"))
-            .when(key.rlike("[^0-9]"), F.lit("non_digit"))
-            .when(F.length(key) != 14, F.lit("wrong_length")))
-
-
 def split_valid_keys(df: DataFrame, key: str = "siret") -> tuple[DataFrame, DataFrame]:
     """(rows with a possible key, rows set aside with a ``reason``)."""
-    marked = df.withColumn("reason", key_problem(F.col(key)))
+    marked = df.withColumn("reason", siret_problem(F.col(key)))
     return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
@@ -137,6 +130,13 @@ def invalid_key_quarantine(reg: DataFrame, cert: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def write_quarantine(spark: SparkSession, base_dir: str, quarantine_path: str) -> DataFrame:
+    """Write the quarantined source rows to their own table, then build golden records from valid keys only."""
+    quarantined_keys(spark, base_dir).write.mode("errorifexists").parquet(quarantine_path)
+    return registry.build_golden_records(**registry.RegistryTables(spark, base_dir).golden_inputs(),
+                                         valid_keys_only=True)
+
+
 def postal_conflicts(places: DataFrame, departments: DataFrame, routing: DataFrame) -> DataFrame:
     """Normalized postal codes named by more than one distinct town across the sources."""
     stacked = (places.select(normalize_postal_code("code_postal").alias("postal_code"),
@@ -247,6 +247,17 @@ def merge_stock_update(current: DataFrame | None, updates: DataFrame) -> DataFra
     return latest_by_key(stacked, "siret", [STAMP, "_gen", ORDER_COL], ESTABLISHMENT_COLUMNS)
 
 
+def apply_stock_update(spark: SparkSession, current_path: str | None, updates: DataFrame, out_path: str) -> DataFrame:
+    """Merge re-extracted rows into the stored current table and write the new version to ``out_path``.
+
+    The current table is read, never modified in place; ``updates`` must carry
+    its file order ``_pos``.
+    """
+    current = spark.read.parquet(current_path) if current_path else None
+    merge_stock_update(current, updates).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def registration_month(date_text: F.Column) -> F.Column:
     """``YYYY-MM`` of a date written ``YYYY-MM-DD`` or ``DD/MM/YYYY``; NULL otherwise."""
     s = strip_unicode(date_text)

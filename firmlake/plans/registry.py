@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from firmlake.functions.normalize import (compose_siret, date_text, format_address,
                                           lead_name, legal_name, normalize_industry_code,
                                           normalize_postal_code, number_text,
-                                          pad_identifier, siren_of, strip_first_dot)
+                                          pad_identifier, siren_of, siret_problem, strip_first_dot)
 from firmlake.operators.consolidate import (drop_blank_keys, first_non_null_by_key,
                                             key_universe, lookup_join, survive,
                                             union_ranked)
-from firmlake.sources.tables import ORDER_COL, read_table, spread
+from firmlake.sources.tables import ORDER_COL, read_table, spread, write_parquet
 
 # ---------------------------------------------------------------- schemas
 
@@ -374,7 +374,8 @@ def build_postal_reference(places: DataFrame, departments: DataFrame, routing: D
 
 # ---------------------------------------------------------------- golden records
 
-def merge_sources(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFrame) -> DataFrame:
+def merge_sources(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFrame,
+                  valid_keys_only: bool = False) -> DataFrame:
     """Collapsed source fields per key of the key universe, before survivorship.
 
     Each source is collapsed by its own aggregation on SIRET, carrying only its
@@ -385,9 +386,14 @@ def merge_sources(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFr
     starts with the two smaller sources, whose collapsed outputs are already
     co-partitioned; only their joined result is shuffled to meet the
     establishment collapse, which stays where its aggregation left it.
+    With ``valid_keys_only`` registration and certification keys that cannot
+    be valid SIRETs are left out (the rows are quarantined elsewhere).
     """
     reg_a = drop_blank_keys(prepare_registrations(reg), "siret")
     cert_a = drop_blank_keys(prepare_certifications(cert), "siret")
+    if valid_keys_only:
+        reg_a = reg_a.where(siret_problem("siret").isNull())
+        cert_a = cert_a.where(siret_problem("siret").isNull())
     est_a = drop_blank_keys(first_non_null_by_key(conform_establishment_sources(est, units), "siret",
                                                   columns=STOCK_FIELDS + PROSPECT_FIELDS), "siret")
     return reg_a.join(cert_a, "siret", "full").join(est_a, "siret", "full")
@@ -395,9 +401,9 @@ def merge_sources(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFr
 
 def build_golden_records(reg: DataFrame, cert: DataFrame, est: DataFrame, units: DataFrame,
                          codes: DataFrame, places: DataFrame, departments: DataFrame,
-                         routing: DataFrame) -> DataFrame:
+                         routing: DataFrame, valid_keys_only: bool = False) -> DataFrame:
     """68 text columns per establishment key (more rows when an activity code repeats)."""
-    merged = survive(merge_sources(reg, cert, est, units), survivorship_rules())
+    merged = survive(merge_sources(reg, cert, est, units, valid_keys_only), survivorship_rules())
     labelled = lookup_join(merged, prepare_activity_codes(codes), "industry_code", "left")
     postal = build_postal_reference(places, departments, routing)
     located = lookup_join(labelled, postal, "postal_code", "left")
@@ -436,6 +442,11 @@ def lead_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_leads(t.get("establishments"), t.get("legal_units"))
 
 
+def write_lead_list(spark: SparkSession, base_dir: str, out_path: str) -> bool:
+    """Write the lead list as Parquet unless ``out_path`` already exists; True when written."""
+    return write_parquet(lead_list(spark, base_dir), out_path, if_exists="skip")
+
+
 def labelled_leads(spark: SparkSession, base_dir: str) -> DataFrame:
     t = RegistryTables(spark, base_dir)
     return label_leads(lead_list(spark, base_dir), t.get("activity_codes"))
