@@ -120,3 +120,11 @@ def probe_verdict(kind: Column | str, status: Column | str, body: Column | str,
             .when(_col(kind) == "json", verdict(True, F.lit("ok")))
             .when(html_len < MIN_HTML_CHARS, verdict(False, F.lit("html_too_short")))
             .otherwise(verdict(True, F.lit("ok"))))
+
+
+def nested_to_json(df):
+    """Struct, array and map columns rewritten as compact JSON text; other columns unchanged."""
+    from pyspark.sql.types import ArrayType, MapType, StructType
+    nested = (ArrayType, MapType, StructType)
+    return df.select(*[F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name)
+                       if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields])

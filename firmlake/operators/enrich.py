@@ -139,12 +139,15 @@ def enrich_incrementally(keys: DataFrame, log_dir: str, fetch: Callable[[str], R
     log = spark.read.parquet(log_dir) if _log_exists(spark, log_dir) else None
     planned = plan_run(keys, log, max_keys, chunk_size, key).checkpoint(eager=True)
     n = planned.count()
+    # New responses are numbered after the log's largest id, so ids stay unique
+    # however many passes share a run number.
+    first_id = (log.agg(F.max("response_id")).first()[0] or 0) if log is not None else 0
     for chunk in range(1, math.ceil(n / chunk_size) + 1):
         part = planned.where(F.col("chunk") == chunk)
         raw = fetch_by_key(part.select(key, "rank"), fetch, key=key, rate=rate, partitions=partitions,
                            carry=["rank"], **fetch_options)
         rows = raw.select(
-            (F.shiftleft(F.lit(run_id).cast("bigint"), 32) + F.col("rank")).alias("response_id"),
+            (F.lit(first_id).cast("bigint") + F.col("rank")).alias("response_id"),
             "key", F.lit(run_id).cast("int").alias("run_id"), "fetched_at", "http_status", "body", "error")
         rows.write.mode("append").parquet(log_dir)
     return n

@@ -118,6 +118,32 @@ def read_replayed(spark: SparkSession, out_dir: str) -> DataFrame:
     return enrichment.enrich_chosen(latest_per_key(read_batches(spark, out_dir, CHOSEN_SCHEMA), ["key"]))
 
 
+# ---------------------------------------------------------------- arriving key files
+
+def enrich_arriving_keys(spark: SparkSession, keys_dir: str, log_dir: str, checkpoint: str, fetch,
+                         run_id: int, prefix: str = "siret_batch", files_per_trigger: int = 1,
+                         **run_options) -> None:
+    """Enrich the keys of batch files as they arrive in ``keys_dir``, one file per micro-batch.
+
+    Each micro-batch runs :func:`enrich_incrementally` on its keys against the
+    response log, so keys already settled are skipped and a replayed batch
+    after a restart fetches only what is still pending.
+    """
+    from firmlake.functions.normalize import strip_unicode
+    from firmlake.operators.enrich import enrich_incrementally
+
+    lines = (spark.readStream.option("pathGlobFilter", f"{prefix}_*.txt")
+             .option("maxFilesPerTrigger", files_per_trigger).text(keys_dir))
+    keys = lines.select(strip_unicode(F.col("value")).alias("siret")).where(F.col("siret") != "")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        enrich_incrementally(batch, log_dir, fetch, run_id, **run_options)
+
+    query = (keys.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 # ---------------------------------------------------------------- from stored tables
 
 def _stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:

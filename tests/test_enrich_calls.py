@@ -76,3 +76,40 @@ def test_interrupted_run_then_resume_equals_one_run(spark):
     unsettled = keys.join(settled_keys(split).withColumnRenamed("key", "siret"), "siret", "left_anti").count()
     assert third == unsettled
     assert spark.read.parquet(split_log).where(F.col("run_id") == 3).count() == third
+
+
+def test_arriving_key_files_are_enriched_once(spark):
+    from firmlake.streaming.jobs import enrich_arriving_keys, fresh_dirs
+
+    keys_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log_dir, ckpt = fresh_dirs(spark, "test-arriving")
+    fetch = make_fake_lookup(fail_digit="x")
+
+    def drop_file(n, keys):
+        with open(os.path.join(keys_dir, f"siret_batch_{n:05d}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("".join(f"{k}\n" for k in keys))
+
+    drop_file(1, [f"{i:014d}" for i in range(1, 11)])
+    drop_file(2, [f"{i:014d}" for i in range(11, 21)])
+    options = dict(chunk_size=4, rate=1e9, partitions=2, max_rate_limited_attempts=1, sleep=lambda s: None)
+    enrich_arriving_keys(spark, keys_dir, log_dir, ckpt, fetch, run_id=1, **options)
+    drop_file(3, [f"{i:014d}" for i in range(15, 31)])
+    enrich_arriving_keys(spark, keys_dir, log_dir, ckpt, fetch, run_id=2, **options)
+    log = spark.read.parquet(log_dir)
+    assert log.select("key").distinct().count() == 30
+    assert log.select("response_id").distinct().count() == log.count()
+    settled = label_responses_settled(log)
+    assert settled.groupBy("key").count().where("count > 1").count() == 0
+
+
+def label_responses_settled(log):
+    from firmlake.plans.enrichment import label_responses
+    return label_responses(log).where("settled")
+
+
+def test_nested_values_become_json_text(spark):
+    from firmlake.functions.responses import nested_to_json
+    df = spark.createDataFrame([(1, {"a": 1}, [1, 2], ("x", None))],
+                               "id int, m map<string,int>, l array<int>, s struct<p:string,q:string>")
+    row = nested_to_json(df).first()
+    assert row["id"] == 1 and row["m"] == '{"a":1}' and row["l"] == "[1,2]" and row["s"] == '{"p":"x","q":null}'
