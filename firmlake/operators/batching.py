@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from firmlake.session import checkpoint_dir
 
-# Keys per range partition aimed at when the caller does not say.
-_KEYS_PER_PARTITION = 2_000_000
-
-
 def rank_sorted_keys(keys: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
     """Distinct values of ``key`` with ``rank`` 1..n in ascending order (NULLs dropped)."""
     spark = keys.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = num_partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (keys.select(key).where(F.col(key).isNotNull())
               .repartitionByRange(n, F.col(key)).dropDuplicates([key]).sortWithinPartitions(key))
     part = F.spark_partition_id()

@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from firmlake.sources.tables import ORDER_COL
 
-# Lookup tables at or under this many rows are broadcast; larger ones are
-# joined with a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def first_non_null_by_key(df: DataFrame, key: str, order: str = ORDER_COL,
                           columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``; each column takes its first non-NULL value in ``order``.
@@ -70,12 +65,17 @@ def bounded_row_count(df: DataFrame, limit: int) -> int:
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is under the bound.
-
-    The count is taken on the lookup itself (never on ``df``); above the bound
-    the join falls back to a shuffled sort-merge join.
+                max_broadcast_rows: int | None = None) -> DataFrame:
+    """Join a lookup table; it is broadcast only when its size is known to be small.
+
+    By default the size check is Spark's own: the planner broadcasts a side
+    whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution turns a sort-merge join into a broadcast once the
+    measured shuffle output of the lookup is under its threshold; anything
+    larger stays a sort-merge join.  No extra job runs.  With
+    ``max_broadcast_rows`` the lookup's rows are counted first (a job reading
+    at most that many rows plus one) and it is broadcast when under the bound.
     """
-    if bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows:
+    if max_broadcast_rows is not None and bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows:
         lookup = F.broadcast(lookup)
     return df.join(lookup, on, how)
