@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlake.session import checkpoint_dir
 
+
 def rank_sorted_keys(keys: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
     """Distinct values of ``key`` with ``rank`` 1..n in ascending order (NULLs dropped)."""
     spark = keys.sparkSession

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.sources.tables import ORDER_COL
 
+
 def first_non_null_by_key(df: DataFrame, key: str, order: str = ORDER_COL,
                           columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``; each column takes its first non-NULL value in ``order``.
