@@ -44,9 +44,11 @@ def _with_file_order(spark: SparkSession, df: DataFrame) -> DataFrame:
         .drop("_file", "_rank")
 
 
-def scan_parquet(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
-    """Read Parquet; with ``with_order`` add the file-order column ``_pos``."""
-    df = spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, with_order: bool = False,
+                 schema: str | None = None) -> DataFrame:
+    """Read Parquet (with a declared ``schema`` if given); with ``with_order`` add ``_pos``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path)
     return _with_file_order(spark, df) if with_order else df
 
 
@@ -59,8 +61,9 @@ def scan_table(spark: SparkSession, path: str, with_order: bool = False, **csv_o
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read the registry table ``name`` from ``base_dir``."""
-    return scan_parquet(spark, table_path(base_dir, name), with_order=with_order)
+    """Read the registry table ``name`` from ``base_dir``, with its declared schema when it has one."""
+    from firmlake.sources.schemas import TABLE_SCHEMAS
+    return scan_parquet(spark, table_path(base_dir, name), with_order=with_order, schema=TABLE_SCHEMAS.get(name))
 
 
 def output_exists(spark: SparkSession, path: str) -> bool:
