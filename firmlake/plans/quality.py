@@ -222,6 +222,39 @@ def closed_after_reextract(est: DataFrame) -> DataFrame:
         .select("siret", "first_active_at", "closed_at")
 
 
+# Fields compared between two extract rows of one establishment.
+TRACKED_FIELDS = [c for c in ESTABLISHMENT_COLUMNS if c not in ("siret", STAMP)]
+
+
+def establishment_changes(est: DataFrame) -> DataFrame:
+    """Per SIRET, the fields that differ between its two most recent extract rows.
+
+    Rows are ordered by processing stamp, then file order (``_pos``); a NULL
+    stamp sorts first.  Fields are compared NULL-safely and listed, comma
+    separated, in table order; SIRETs with one row or no change are left out.
+
+    No window is used, so a SIRET repeated in a third of the rows is never
+    gathered into one task: the latest row per key is a map-side-combined
+    ``max_by``; the rows are joined back to that one-row-per-key table (a hot
+    key's side is split by adaptive skew-join handling) to keep the earlier
+    ones, whose latest is a second ``max_by``.
+    """
+    order = F.struct(F.col(STAMP), F.col(ORDER_COL))
+    rows = est.where(F.col("siret").isNotNull()).select(
+        "siret", order.alias("_order"), F.struct(*[F.col(c) for c in TRACKED_FIELDS + [STAMP]]).alias("_row"))
+    last = rows.groupBy("siret").agg(F.max_by("_row", "_order").alias("_last"), F.max("_order").alias("_last_order"))
+    prev = rows.join(last.select("siret", "_last_order"), "siret") \
+        .where(F.col("_order") < F.col("_last_order")) \
+        .groupBy("siret").agg(F.max_by("_row", "_order").alias("_prev"))
+    pair = last.join(prev, "siret")
+    flags = [(~F.col("_last")[c].eqNullSafe(F.col("_prev")[c]), c) for c in TRACKED_FIELDS]
+    changed = pair.select(
+        "siret", F.col("_prev")[STAMP].alias("previous_stamp"), F.col("_last")[STAMP].alias("latest_stamp"),
+        F.concat_ws(",", *[F.when(flag, F.lit(c)) for flag, c in flags]).alias("changed_fields"),
+        sum(flag.cast("int") for flag, _ in flags).alias("changed_count"))
+    return changed.where(F.col("changed_count") > 0)
+
+
 def latest_by_key(df: DataFrame, key: str, order: list[str], columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (a struct of the given columns)."""
     cols = columns or [c for c in df.columns if c not in order]
@@ -362,6 +395,10 @@ def closed_establishments(spark, base_dir):
     return closed_after_reextract(_t(spark, base_dir, "establishments", True))
 
 
+def changed_establishments(spark, base_dir):
+    return establishment_changes(_t(spark, base_dir, "establishments", True))
+
+
 def current_establishments(spark, base_dir):
     return merge_stock_update(None, _t(spark, base_dir, "establishments", True))
 

@@ -27,6 +27,7 @@ ORACLE_JOBS = {
     "chain_sizes": quality.largest_chains,
     "establishment_status_mix": quality.status_mix,
     "closed_after_reextract": quality.closed_establishments,
+    "establishment_changes": quality.changed_establishments,
     "merge_stock_update": quality.current_establishments,
     "registrations_by_month": quality.monthly_registrations,
     "certification_domains": quality.certification_domain_counts,
@@ -83,6 +84,55 @@ def test_merge_stock_update_keeps_newer_and_is_idempotent(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def _changes_by_brute_force(rows, cols):
+    """Sort each SIRET's rows and compare its last two, field by field."""
+    by_key = {}
+    for r in rows:
+        if r["siret"] is not None:
+            by_key.setdefault(r["siret"], []).append(r)
+    out = {}
+    for siret, rs in by_key.items():
+        rs.sort(key=lambda r: (r[quality.STAMP] is not None, r[quality.STAMP] or dt.datetime.min, r["_pos"]))
+        if len(rs) < 2:
+            continue
+        prev, last = rs[-2], rs[-1]
+        changed = [c for c in quality.TRACKED_FIELDS if prev[c] != last[c]]
+        if changed:
+            out[siret] = (prev[quality.STAMP], last[quality.STAMP], ",".join(changed), len(changed))
+    return out
+
+
+def test_establishment_changes_matches_brute_force(spark):
+    cols = quality.ESTABLISHMENT_COLUMNS
+    base = {c: None for c in cols}
+
+    def row(siret, pos, hour, **fields):
+        r = dict(base, siret=siret, statutDiffusionEtablissement="O", etatAdministratifEtablissement="A",
+                 dateDernierTraitementEtablissement=None if hour is None else _stamp(hour))
+        return dict(r, _pos=pos, **fields)
+
+    rows = [
+        row("00000000100011", 0, 1, libelleVoieEtablissement="RUE A"),
+        row("00000000100011", 1, 3, libelleVoieEtablissement="RUE B", etatAdministratifEtablissement="F"),
+        row("00000000100011", 2, 2, libelleVoieEtablissement="RUE C"),     # middle stamp, later in the file
+        row("00000000200012", 3, 1, enseigne1Etablissement="X"),
+        row("00000000200012", 4, 1, enseigne1Etablissement="X"),          # identical repeat: no change
+        row("00000000300013", 5, None, codePostalEtablissement="75001"),  # NULL stamp sorts first
+        row("00000000300013", 6, 2, codePostalEtablissement=None),
+        row("00000000400014", 7, 4, enseigne1Etablissement=None),
+        row("00000000400014", 8, 4, enseigne1Etablissement="Y"),          # same stamp: file order decides
+        row("00000000500015", 9, 1),                                      # a single row
+        row(None, 10, 1), row(None, 11, 2, enseigne1Etablissement="Z"),   # NULL keys are left out
+    ]
+    schema = spark.read.parquet(f"{_tables()}/establishments.parquet").schema
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields) + ", _pos bigint"
+    df = spark.createDataFrame([tuple(r[c] for c in cols) + (r["_pos"],) for r in rows], ddl)
+    got = {r["siret"]: (r["previous_stamp"], r["latest_stamp"], r["changed_fields"], r["changed_count"])
+           for r in quality.establishment_changes(df).collect()}
+    assert got == _changes_by_brute_force(rows, cols)
+    assert set(got) == {"00000000100011", "00000000300013", "00000000400014"}
+
+
 def _tables():
     from conftest import scale_dir
     return scale_dir("sf0.001")
