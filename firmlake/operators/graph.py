@@ -4,11 +4,14 @@ Nodes and values form a bipartite graph (node -- value it holds).  Each round
 of min-label propagation gives every value the smallest label of its nodes and
 every node the smallest label of its values; labels only decrease, and when a
 round changes nothing each node carries the smallest node id of its
-component.  A round is two aggregations and two joins, all partitioned by
-node or value, so no component, however large, is gathered in one task.  The
+component.  A round is two aggregations and three joins, all partitioned by
+node, value or label, so no component, however large, is gathered in one task
+(a label shared by a huge component is a skewed join key, which adaptive
+execution splits).  Each round ends with pointer jumping (a node takes its
+label's label), so the number of rounds grows with the logarithm of the
+graph's diameter in the common case rather than with the diameter.  The
 label table is checkpointed each round to cut the lineage.  The loop runs
-until no label changes; the number of rounds grows with the graph's
-diameter, not with its size.
+until no label changes.
 """
 
 from __future__ import annotations
@@ -28,9 +31,16 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     while True:
         per_value = edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
         per_node = edges.join(per_value, value).groupBy(node).agg(F.min("vlabel").alias("cand"))
-        updated = labels.join(per_node, node, "left") \
+        stepped = labels.join(per_node, node, "left") \
             .select(node, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                    (F.col("cand") < F.col("label")).alias("_moved")) \
+                    F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_moved"))
+        # Pointer jumping: a node takes its label's own label, which is never
+        # larger and lies in the same component, so a long chain shortens
+        # geometrically instead of by two hops per round.
+        parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_plabel"))
+        updated = stepped.join(parents, F.col("label") == F.col("_parent"), "left") \
+            .select(node, F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label"),
+                    (F.col("_moved") | F.coalesce(F.col("_plabel") < F.col("label"), F.lit(False))).alias("_moved")) \
             .checkpoint(eager=True)
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")

@@ -62,6 +62,28 @@ def test_components_of_a_long_chain(spark):
     assert all(comp[f"n{i:02d}"] == "n00" for i in range(40)) and comp["n40"] == "n40"
 
 
+def test_components_of_shuffled_chains_and_a_star(spark):
+    # Two chains whose node ids are in random order along the chain, a star
+    # around one value shared by many nodes, and nodes sharing nothing.
+    rnd = random.Random(5)
+    ids = [f"c{i:03d}" for i in range(90)]
+    rnd.shuffle(ids)
+    chains = [ids[:50], ids[50:]]
+    rows = []
+    for c, chain in enumerate(chains):
+        for i, n in enumerate(chain):
+            rows.append((n, f"c{c}-{i}" if i < len(chain) - 1 else None, f"c{c}-{i - 1}" if i else None, None))
+    rows += [(f"s{i:03d}", None, None, "hub") for i in range(40)]
+    rows += [(f"z{i:03d}", None, None, None) for i in range(5)]
+    want = union_find_groups(rows)
+    nodes = spark.createDataFrame([(r[0],) for r in rows], "node string")
+    links = spark.createDataFrame([(r[0], f"{k}:{v}") for r in rows
+                                   for k, v in zip(("telephone", "email", "site_internet"), r[1:]) if v],
+                                  "node string, value string")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, links).collect()}
+    assert got == {n: c for n, (c, _) in want.items()}
+
+
 def test_activity_model_held_out_accuracy(spark):
     # Made-up establishment names whose trade word determines the activity code.
     trades = {"boulangerie": "1071C", "plomberie": "4322A", "informatique": "6201Z", "taxi": "4932Z",
