@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
     # Lookup calls have side effects: do not run a task twice on purpose.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
+    # Streaming state (one entry per SIRET for the upserts and key tracking)
+    # grows with the number of keys; RocksDB keeps it off the JVM heap and
+    # checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
