@@ -182,6 +182,29 @@ def leads_by_activity(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("industry_code", "industry_description").agg(F.count(F.lit(1)).alias("leads"))
 
 
+def leads_by_chain(est: DataFrame, units: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` legal units with the most leads, with their share of all leads.
+
+    A lead is a row of the lead list (publishable, active establishment joined
+    to a publishable, active unit on the SIREN text), so per SIREN the lead
+    count is its establishment rows times its unit rows.  Both sides are
+    counted per SIREN before the join, so a national chain's establishments
+    are combined map-side and never meet the unit table row by row.  The
+    per-unit counts are checkpointed: one pass gives the total, the next the
+    top ``k``.
+    """
+    checkpoint_dir(est.sparkSession)
+    e = registry.active_public_establishments(est).groupBy("siren").agg(F.count(F.lit(1)).alias("_n"))
+    u = registry.active_public_units(units).groupBy("siren").agg(
+        F.count(F.lit(1)).alias("_m"), F.min("denominationUniteLegale").alias("denomination"))
+    per_unit = e.join(u, "siren").select("siren", "denomination", (F.col("_n") * F.col("_m")).alias("leads")) \
+        .checkpoint(eager=True)
+    total = per_unit.agg(F.sum("leads")).first()[0] or 0
+    top = per_unit.orderBy(F.desc("leads"), F.asc("siren")).limit(k)
+    return top.select("siren", "denomination", F.col("leads").cast("bigint"),
+                      (F.col("leads") / F.lit(max(total, 1))).alias("share_of_leads"))
+
+
 def certified_leads(leads: DataFrame, cert: DataFrame) -> DataFrame:
     """Distinct leads holding a certification, per certification domain."""
     lead_keys = leads.select(pad_identifier("siret", 14).alias("siret")).distinct()
@@ -379,6 +402,10 @@ def leads_per_activity(spark, base_dir):
     return leads_by_activity(registry.labelled_leads(spark, base_dir))
 
 
+def lead_chains(spark, base_dir):
+    return leads_by_chain(_t(spark, base_dir, "establishments"), _t(spark, base_dir, "legal_units"))
+
+
 def certified_lead_counts(spark, base_dir):
     return certified_leads(registry.lead_list(spark, base_dir), _t(spark, base_dir, "certifications"))
 

@@ -24,6 +24,7 @@ ORACLE_JOBS = {
     "leads_by_department": quality.leads_per_department,
     "leads_by_activity": quality.leads_per_activity,
     "certified_leads": quality.certified_lead_counts,
+    "leads_by_chain": quality.lead_chains,
     "chain_sizes": quality.largest_chains,
     "establishment_status_mix": quality.status_mix,
     "closed_after_reextract": quality.closed_establishments,
@@ -143,3 +144,10 @@ def test_registration_month_formats(spark):
                                "d string")
     got = [r[0] for r in df.select(quality.registration_month(F.col("d"))).collect()]
     assert got == ["2025-03", "2025-03", None, None, None]
+
+
+def test_chain_shares_are_of_the_whole_lead_list(spark, odd):
+    from firmlake.plans import registry
+    total = registry.lead_list(spark, odd).count()
+    for r in quality.lead_chains(spark, odd).collect():
+        assert abs(r["leads"] / r["share_of_leads"] - total) < 1e-6 * total
