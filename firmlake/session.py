@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size rather than to the
+    # core count, so a large job keeps partitions that fit executor memory.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -28,6 +32,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200,
+                           maximum: int = 100_000) -> int:
+    """A ``spark.sql.shuffle.partitions`` for a job whose largest shuffle writes ``shuffle_bytes``.
+
+    Adaptive execution merges partitions that turn out small but only splits
+    skewed join partitions, so the initial count must be large enough for the
+    biggest shuffle: about one partition per ``target_bytes``, within
+    ``[minimum, maximum]`` (beyond some 100,000 reducers the map-output
+    bookkeeping costs more than larger partitions do).
+    """
+    return int(min(maximum, max(minimum, -(-shuffle_bytes // target_bytes))))
+
+
 def build_session(app_name: str = "firmlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
