@@ -133,8 +133,7 @@ def invalid_key_quarantine(reg: DataFrame, cert: DataFrame) -> DataFrame:
 def write_quarantine(spark: SparkSession, base_dir: str, quarantine_path: str) -> DataFrame:
     """Write the quarantined source rows to their own table, then build golden records from valid keys only."""
     quarantined_keys(spark, base_dir).write.mode("errorifexists").parquet(quarantine_path)
-    return registry.build_golden_records(**registry.RegistryTables(spark, base_dir).golden_inputs(),
-                                         valid_keys_only=True)
+    return registry.golden_records_with_valid_keys(spark, base_dir)
 
 
 def postal_conflicts(places: DataFrame, departments: DataFrame, routing: DataFrame) -> DataFrame:

@@ -488,3 +488,12 @@ def establishment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def golden_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_golden_records(**RegistryTables(spark, base_dir).golden_inputs())
+
+
+def golden_records_with_valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Golden records from registration and certification rows whose key can be a valid SIRET.
+
+    The rows left out are the ones the key quarantine lists; establishment
+    rows are kept as they are.
+    """
+    return build_golden_records(**RegistryTables(spark, base_dir).golden_inputs(), valid_keys_only=True)

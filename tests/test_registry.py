@@ -34,3 +34,20 @@ ORACLE_JOBS = {
 def test_registry_job_matches_sql(spark, request, scale, name):
     base = request.getfixturevalue(scale)
     assert_same_rows(ORACLE_JOBS[name](spark, base), duck_for(base), reference_sql.load(name))
+
+
+def test_golden_records_from_valid_keys_equal_prefiltered_sources(spark, odd):
+    from firmlake.functions.normalize import compose_siret, pad_identifier, siret_problem
+    from firmlake.plans import quality
+
+    assert quality.quarantined_keys(spark, odd).count() > 0
+    inputs = registry.RegistryTables(spark, odd).golden_inputs()
+    reg_key = compose_siret(pad_identifier("siren", 9), pad_identifier("nic", 5))
+    reg_ok = inputs["reg"].where(siret_problem(reg_key).isNull())
+    cert_ok = inputs["cert"].where(siret_problem(pad_identifier("siret", 14)).isNull())
+    want = registry.build_golden_records(**dict(inputs, reg=reg_ok, cert=cert_ok))
+    got = registry.golden_records_with_valid_keys(spark, odd)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    everything = registry.golden_records(spark, odd)
+    assert got.count() < everything.count()
