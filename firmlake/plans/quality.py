@@ -10,7 +10,7 @@ reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.normalize import (normalize_industry_code, normalize_postal_code,
@@ -248,27 +248,31 @@ def closed_after_reextract(est: DataFrame) -> DataFrame:
 TRACKED_FIELDS = [c for c in ESTABLISHMENT_COLUMNS if c not in ("siret", STAMP)]
 
 
-def establishment_changes(est: DataFrame) -> DataFrame:
+def establishment_changes(est: DataFrame, salts: int = 256) -> DataFrame:
     """Per SIRET, the fields that differ between its two most recent extract rows.
 
     Rows are ordered by processing stamp, then file order (``_pos``); a NULL
     stamp sorts first.  Fields are compared NULL-safely and listed, comma
     separated, in table order; SIRETs with one row or no change are left out.
 
-    No window is used, so a SIRET repeated in a third of the rows is never
-    gathered into one task: the latest row per key is a map-side-combined
-    ``max_by``; the rows are joined back to that one-row-per-key table (a hot
-    key's side is split by adaptive skew-join handling) to keep the earlier
-    ones, whose latest is a second ``max_by``.
+    The two newest rows of a key are the two newest among the two newest of
+    each part of the key.  Each key is cut into ``salts`` parts by a hash of
+    its row order (deterministic, so a retried task sees the same parts); a
+    window over (SIRET, part) keeps two rows per part, so a SIRET repeated in
+    a third of all rows is ranked by up to ``salts`` tasks, and the final
+    per-SIRET step holds at most ``2 * salts`` rows.
     """
     order = F.struct(F.col(STAMP), F.col(ORDER_COL))
     rows = est.where(F.col("siret").isNotNull()).select(
         "siret", order.alias("_order"), F.struct(*[F.col(c) for c in TRACKED_FIELDS + [STAMP]]).alias("_row"))
-    last = rows.groupBy("siret").agg(F.max_by("_row", "_order").alias("_last"), F.max("_order").alias("_last_order"))
-    prev = rows.join(last.select("siret", "_last_order"), "siret") \
-        .where(F.col("_order") < F.col("_last_order")) \
-        .groupBy("siret").agg(F.max_by("_row", "_order").alias("_prev"))
-    pair = last.join(prev, "siret")
+    salted = rows.withColumn("_part", F.pmod(F.xxhash64("_order"), F.lit(salts)))
+    newest_two = salted.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("siret", "_part").orderBy(F.desc("_order")))) \
+        .where(F.col("_rank") <= 2)
+    per_key = newest_two.groupBy("siret").agg(
+        F.sort_array(F.collect_list(F.struct("_order", "_row")), asc=False).alias("_newest"))
+    pair = per_key.where(F.size("_newest") >= 2) \
+        .select("siret", F.col("_newest")[0]["_row"].alias("_last"), F.col("_newest")[1]["_row"].alias("_prev"))
     flags = [(~F.col("_last")[c].eqNullSafe(F.col("_prev")[c]), c) for c in TRACKED_FIELDS]
     changed = pair.select(
         "siret", F.col("_prev")[STAMP].alias("previous_stamp"), F.col("_last")[STAMP].alias("latest_stamp"),

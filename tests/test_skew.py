@@ -1,4 +1,4 @@
-"""A legal unit owning two thirds of all establishments: results are unchanged and the hot join is split."""
+"""Keys holding two thirds of all rows: results are unchanged and the hot key is split over tasks."""
 
 from __future__ import annotations
 
@@ -62,3 +62,25 @@ def test_hot_unit_join_is_split_and_exact(spark, medium, no_broadcast):
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     assert got == plain
     assert sum(n for r, n in got.items() if r[0].startswith(hot)) >= est.count() // 2
+
+
+def test_hot_siret_changes_are_split_and_exact(spark, medium, no_broadcast):
+    # One SIRET repeated in two thirds of the rows, with rising processing stamps.
+    from firmlake.plans import quality
+    est = read_table(spark, medium, "establishments", with_order=True)
+    hot = est.where("siret IS NOT NULL").orderBy("siret").select("siret").first()[0]
+    n = est.count() * 2
+    extra = est.where(F.col("siret") == hot).limit(1).crossJoin(spark.range(n).withColumnRenamed("id", "i")) \
+        .withColumn(quality.STAMP, F.timestamp_seconds(F.col("i") + 2_000_000_000)) \
+        .withColumn("libelleVoieEtablissement", F.concat(F.lit("RUE "), (F.col("i") % 7).cast("string"))) \
+        .withColumn("_pos", F.col("i") + 10_000_000).drop("i")
+    changes = quality.establishment_changes(est.unionByName(extra))
+    got = rows_of_spark(changes)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+
+    # The hot key is ranked per (SIRET, part), never by SIRET alone.
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_part" in line for line in windows)
+    assert got == rows_of_spark(quality.establishment_changes(est.unionByName(extra), salts=1))
+    # The two newest rows are the last two added, whose street names differ.
+    assert any(r[0] == hot and "libelleVoieEtablissement" in r[3] for r in got)
