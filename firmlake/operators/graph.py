@@ -5,9 +5,11 @@ of min-label propagation gives every value the smallest label of its nodes and
 every node the smallest label of its values; labels only decrease, and when a
 round changes nothing each node carries the smallest node id of its
 component.  A round is two aggregations and three joins, all partitioned by
-node, value or label, so no component, however large, is gathered in one task
-(a label shared by a huge component is a skewed join key, which adaptive
-execution splits).  Each round ends with pointer jumping (a node takes its
+node, value or label, so no component, however large, is gathered in one
+aggregation.  The joins meet each edge with a single label row, so a contact
+value shared by very many firms makes one long task whose memory stays
+bounded; adaptive execution does not split it, since one join side is an
+aggregation rather than a plain shuffle.  Each round ends with pointer jumping (a node takes its
 label's label), so the number of rounds grows with the logarithm of the
 graph's diameter in the common case rather than with the diameter.  The
 label table is checkpointed each round to cut the lineage.  The loop runs
