@@ -109,8 +109,9 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[int, ...] =
     targets = source_targets(sized, weights, most_repeats).checkpoint()
     slots = schedule(targets, slot_words).withColumnRenamed("source", "_source")
     blocks = slots.groupBy("_source").agg(F.first("block_words").alias("block_words"), F.first("target_words").alias("target_words"))
+    # Rebalanced rows let adaptive execution split the join for a source with very many documents.
     known = targets.join(blocks, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source") \
-        .withColumnRenamed("source", "_source")
+        .withColumnRenamed("source", "_source").hint("rebalance")
     bucket, order = shuffled("doc_id")
     laid = running_total(sized, "source", F.col("size"), "_at", bucket, order) \
         .join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm import encoding, linededup, mixing, quality, sharding, simhash
+from firmlake.llm import encoding, language, linededup, mixing, neighbours, quality, sharding, simhash, urlfilter
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,6 +36,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.encoding_digests(read(spark, folder, "documents"), piece_model())
 
 
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict, by an example list of rules and the hosts' reputation."""
+    pages = read(spark, folder, "pages")
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return urlfilter.judge_urls(pages, urlfilter.page_outcomes(pages), rules)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by a network trained on two thirds of the documents; the others are held out."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = language.fit_languages(docs.where(~held_out))
+    return language.identify(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), k=20, every=20)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     return quality.judge(read(spark, folder, "documents"), piece_model())

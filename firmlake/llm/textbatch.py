@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 CHUNK_BYTES = 8 << 20
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str,
+              names: list[str] | None = None) -> DataFrame:
     """Applies ``work`` to record batches holding a few megabytes of data each.
 
-    ``work`` returns one list or array per column of ``schema``.  A batch is
+    ``work`` returns one list or array per column of ``schema``; ``names`` lists
+    the columns where types with commas in them keep them from being read off.  A batch is
     only larger when a single row is.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    names = names or [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
