@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.textbatch import map_texts
+from firmlake.llm.textbatch import packed_rows, unpacked
 from firmlake.session import checkpoint_dir
 
 SHINGLE = 5
@@ -28,6 +28,7 @@ SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
 SEEN_LINES = 500_000
 PIECE_BYTES = 1 << 20
+COMPARED = 64  # lines at one token that are looked at one by one before their texts are fetched
 
 BYTE_VALUE = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_VALUE[list(b" \t\n\v\f\r")] = 0
@@ -189,16 +190,40 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
+def _may_match(size: np.ndarray, place: np.ndarray, other_size: np.ndarray, other_place: np.ndarray) -> np.ndarray:
+    """Length and positional filter for two lines that share a token at these places."""
+    need = SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9
+    most = np.minimum(place, other_place) + np.minimum(size - place, other_size - other_place)
+    return (most >= need) & (np.minimum(size, other_size) >= SIMILARITY * np.maximum(size, other_size) - 1e-9)
+
+
+def _with_partner(token: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which entries (sorted by token) have another one at their token that they may match."""
+    keep = np.zeros(len(token), dtype=bool)
+    left, step = np.arange(len(token)), 1
+    while len(left := left[left + step < len(token)]) and len(left := left[token[left] == token[left + step]]):
+        if step > COMPARED:
+            # In a crowd nearly every line has a partner: it stays as it is.
+            keep[left] = keep[left + step] = True
+            keep |= np.isin(token, token[left])
+            break
+        ok = left[_may_match(size[left], place[left], size[left + step], place[left + step])]
+        keep[ok] = keep[ok + step] = True
+        step += 1
+    return keep
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps entries of tokens at which different lines meet, and repeats of equal lines (size -1)."""
+    """Keeps entries of tokens at which lines that may match meet, and repeats of equal lines (size -1)."""
     for table in _runs(batches):
         token, key, size = (table[c].to_numpy() for c in ("token", "line_key", "size"))
-        starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-        run = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(token)]))
         first = np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])]  # rows are sorted by token, key, place
-        differ = np.bincount(run, first & (size > 0))[run] > 1
-        repeat = (size == -1) | ((size == 0) & ~first)
-        keep = repeat | ((size > 0) & first & differ)
+        # The same line of the same document can come twice, if a row is repeated; it is no repeat of itself.
+        doc, line = table["doc_id"].to_numpy(), table["line"].to_numpy()
+        head = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        repeat = (size == -1) | ((size == 0) & ((doc != doc[head]) | (line != line[head])))
+        keep, lines = repeat.copy(), np.flatnonzero((size > 0) & first)
+        keep[lines] = _with_partner(token[lines], size[lines].astype(np.int64), table["place"].to_numpy()[lines].astype(np.int64))
         out = table.set_column(table.schema.get_field_index("size"), "size", pa.array(np.where(repeat, -1, size).astype(np.int32)))
         yield from out.filter(pa.array(keep)).to_batches()
 
@@ -211,15 +236,15 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, doc, line, size, place, data in zip(*columns, table["tokens"]):
             if token != last:
                 last, earlier = token, []
+            if earlier and earlier[-1][3] == (doc, line):  # the same row once more
+                continue
             own = set(np.frombuffer(data.as_py(), dtype=np.int64).tolist())
-            for other, other_size, other_place in earlier:
-                need = SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9
-                most = min(place, other_place) + min(size - place, other_size - other_place)
-                if most >= need and min(size, other_size) >= SIMILARITY * max(size, other_size) - 1e-9 \
-                        and len(own & other) >= need:
+            for other, other_size, other_place, _ in earlier:
+                if _may_match(size, place, other_size, other_place) \
+                        and len(own & other) >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9:
                     found.append((doc, line))
                     break
-            earlier.append((own, size, place))
+            earlier.append((own, size, place, (doc, line)))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()),
                                               pa.array([n for _, n in found], pa.int32())], names=["doc_id", "line"])
@@ -255,7 +280,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "line", "tokens"])
 
     full = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \
-        .mapInArrow(whole, "doc_id long, line int, tokens binary").dropDuplicates(["doc_id", "line"])
+        .mapInArrow(whole, "doc_id long, line int, tokens binary")
     matched = near.join(full, ["doc_id", "line"]).select("token", "doc_id", "line", "size", "place", "tokens") \
         .repartition("token").sortWithinPartitions("token", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
     return met.where("size = -1").select("doc_id", "line").unionByName(matched) \
@@ -265,7 +290,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines of :func:`repeated_lines` cut from ``text``; all rows and columns stay."""
     cut = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    columns = [F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c)
-               for c in docs.columns]
-    return docs.join(cut, F.col("doc_id") == F.col("_id"), "left").select(*columns)
+    text = F.col("_row")["text"]
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
+    return unpacked(packed_rows(docs).join(cut, "_id", "left"), docs.columns, F.when(F.col("_lines").isNull(), text).otherwise(kept))

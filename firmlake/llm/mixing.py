@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.running import running_total, shuffled
+from firmlake.llm.textbatch import packed_rows, unpacked
 from firmlake.session import checkpoint_dir
 
 GOLDEN = 0.6180339887498949
@@ -145,7 +146,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     copies = mix(docs, **options).where("words > 0").groupBy("doc_id", "position", "repeat", "size") \
         .agg(F.sum("words").alias("_words")).select(F.col("doc_id").alias("_id"), "_words", F.col("size").alias("_size"))
-    cut = F.array_join(F.slice(F.filter(F.split("text", "[ \t\n\x0b\f\r]+"), lambda w: w != ""), 1, F.col("_words")), " ")
-    columns = [F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text")).alias("text") if c == "text"
-               else F.col(c) for c in docs.columns]
-    return docs.join(copies, F.col("doc_id") == F.col("_id")).select(*columns)
+    text = F.col("_row")["text"]
+    cut = F.array_join(F.slice(F.filter(F.split(text, "[ \t\n\x0b\f\r]+"), lambda w: w != ""), 1, F.col("_words")), " ")
+    return unpacked(packed_rows(docs).join(copies, "_id"), docs.columns, F.when(F.col("_words") < F.col("_size"), cut).otherwise(text))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8 << 20
 
@@ -39,3 +40,13 @@ def split_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     half = batch.num_rows // 2
     yield from split_batch(batch.slice(0, half))
     yield from split_batch(batch.slice(half))
+
+
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """``(_id, _row)``: the ``doc_id`` and the whole row, so that no column clashes with those of a join."""
+    return docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+
+
+def unpacked(joined: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The packed rows' columns again, with a new ``text``."""
+    return joined.select(*(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in columns))
