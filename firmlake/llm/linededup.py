@@ -135,6 +135,14 @@ def _ordered(places: np.ndarray, tokens: np.ndarray, rare: np.ndarray) -> tuple[
     return places[new], ranked[new]
 
 
+# A line travels to each of its crowded tokens, so its token set is sent with 40 bits of every hash.
+TOKEN_BYTES = 5
+
+
+def _short(tokens: np.ndarray) -> bytes:
+    return tokens.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+
+
 ENTRY = "token long, doc_id long, line int, line_key long, size int, place int"
 
 
@@ -238,7 +246,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last, earlier = token, []
             if earlier and earlier[-1][3] == (doc, line):  # the same row once more
                 continue
-            own = set(np.frombuffer(data.as_py(), dtype=np.int64).tolist())
+            own = set(np.frombuffer(data.as_py(), dtype=f"V{TOKEN_BYTES}").tolist())
             for other, other_size, other_place, _ in earlier:
                 if _may_match(size, place, other_size, other_place) \
                         and len(own & other) >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9:
@@ -276,7 +284,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 begins = np.r_[0, ends[:-1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[own]), pa.array(lines[own].astype(np.int32)),
-                     pa.array([tokens[begins[k]:ends[k]].tobytes() for k in own], pa.binary())],
+                     pa.array([_short(tokens[begins[k]:ends[k]]) for k in own], pa.binary())],
                     names=["doc_id", "line", "tokens"])
 
     full = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \

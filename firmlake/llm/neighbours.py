@@ -25,7 +25,9 @@ LISTS = 64
 SAMPLE_RECALL = 0.97
 BLOCK_COLUMNS = 16
 # Error rate of the test: a candidate goes if its distance exceeds the limit by this many deviations.
-CERTAINTY = 3.0
+CERTAINTY = 2.1
+# Share of candidates left from which on they are looked at one by one.
+FEW_LEFT = 0.05
 GROUP_ROWS = 4096
 GROUP_QUERIES = 1024
 
@@ -80,23 +82,28 @@ def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) ->
     width = rows.shape[1]
     q, x = queries @ rotation, rows @ rotation
     q2, x2 = (q ** 2).sum(axis=1), (x ** 2).sum(axis=1)
-    cut = min(BLOCK_COLUMNS, width)
-    part = (q[:, :cut] ** 2).sum(axis=1)[:, None] + (x[:, :cut] ** 2).sum(axis=1) - 2 * q[:, :cut] @ x[:, :cut].T
     if len(rows) <= k:
-        return np.nonzero(np.ones(part.shape, dtype=bool))
-    # The k closest by the first columns give a score that the others have to reach.
-    first = np.argpartition(part - x2, k - 1, axis=1)[:, :k]
-    reach = np.einsum("qd,qkd->qk", q, x[first]).min(axis=1)
-    limit = np.maximum(q2[:, None] + x2 - 2 * reach[:, None], 0)
-    i, j = np.nonzero(part * width / cut <= limit * (1 + CERTAINTY / np.sqrt(cut)) ** 2)
-    part, limit = part[i, j], limit[i, j]
-    while cut < width and len(i):
+        return np.nonzero(np.ones((len(q), len(x)), dtype=bool))
+    part, limit = np.zeros((len(q), len(x))), None
+    for cut in range(0, width, BLOCK_COLUMNS):
         end = min(cut + BLOCK_COLUMNS, width)
-        part = part + ((q[i, cut:end] - x[j, cut:end]) ** 2).sum(axis=1)
-        cut = end
-        slack = (1 + CERTAINTY / np.sqrt(cut)) ** 2 if cut < width else 1 + 1e-9
-        stay = part * width / cut <= limit * slack + 1e-12
-        i, j, part, limit = i[stay], j[stay], part[stay], limit[stay]
+        a, b = q[:, cut:end], x[:, cut:end]
+        if limit is None:
+            part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
+            # The k closest by the first columns give a score that the others have to reach.
+            first = np.argpartition(part - x2, k - 1, axis=1)[:, :k]
+            limit = np.maximum(q2[:, None] + x2 - 2 * np.einsum("qd,qkd->qk", q, x[first]).min(axis=1)[:, None], 0)
+        elif part.ndim == 2:
+            part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
+        else:
+            part = part + ((a[i] - b[j]) ** 2).sum(axis=1)
+        slack = (1 + CERTAINTY / np.sqrt(end)) ** 2 if end < width else 1 + 1e-9
+        stay = part * (width / end) <= limit * slack + 1e-12
+        if part.ndim == 1:
+            i, j, part, limit = i[stay], j[stay], part[stay], limit[stay]
+        elif end == width or stay.mean() < FEW_LEFT:  # until then whole blocks of columns are the faster way
+            i, j = np.nonzero(stay)
+            part, limit = part[i, j], limit[i, j]
     return i, j
 
 
