@@ -26,6 +26,7 @@ SAMPLE_RECALL = 0.97
 BLOCK_COLUMNS = 16
 # Error rate of the test: a candidate goes if its distance exceeds the limit by this many deviations.
 CERTAINTY = 2.1
+POOL = 8  # times as many rows as wanted give the first limit
 # Share of candidates left from which on they are looked at one by one.
 FEW_LEFT = 0.05
 GROUP_ROWS = 4096
@@ -90,9 +91,11 @@ def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) ->
         a, b = q[:, cut:end], x[:, cut:end]
         if limit is None:
             part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
-            # The k closest by the first columns give a score that the others have to reach.
-            first = np.argpartition(part - x2, k - 1, axis=1)[:, :k]
-            limit = np.maximum(q2[:, None] + x2 - 2 * np.einsum("qd,qkd->qk", q, x[first]).min(axis=1)[:, None], 0)
+            # The k-th best score among the closest by the first columns is what the others have to reach.
+            pool = min(POOL * k, len(x))
+            first = np.argpartition(part - x2, pool - 1, axis=1)[:, :pool]
+            score = np.concatenate([np.einsum("qd,qkd->qk", q[s:s + 128], x[first[s:s + 128]]) for s in range(0, len(q), 128)])
+            limit = np.maximum(q2[:, None] + x2 - 2 * np.partition(score, pool - k, axis=1)[:, pool - k, None], 0)
         elif part.ndim == 2:
             part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
         else:
