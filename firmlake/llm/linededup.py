@@ -144,10 +144,11 @@ def _short(tokens: np.ndarray) -> bytes:
 
 
 ENTRY = "token long, doc_id long, line int, line_key long, size int, place int"
+MEETING = "meeting long, doc_id long, line int, size int"
 
 
 def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """Rows of ``ENTRY``: for every line its prefix tokens, and its key as a token with size 0.
+    """Rows of ``ENTRY``: for every line its prefix tokens (with half of its key), and its key as a token with size 0.
 
     Lines equal to one at an earlier place in the same task come with size -1: they are repeats.
     """
@@ -174,7 +175,7 @@ def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
                 kind = np.where(fresh, 0, -1)
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in (
                     np.r_[tokens[use], keys ^ np.where(fresh, 0, _mix(ids.view(np.uint64) + lines.view(np.uint64)).view(np.int64))],
-                    ids[of], lines[of].astype(np.int32), keys[of], np.r_[size[places[use]], kind].astype(np.int32),
+                    ids[of], lines[of].astype(np.int32), np.r_[keys[places[use]] & 0xFFFFFFFF, np.zeros(len(keys), dtype=np.int64)], np.r_[size[places[use]], kind].astype(np.int32),
                     np.r_[place[use], np.zeros(len(keys), dtype=np.int64)].astype(np.int32))],
                     names=[part.split()[0] for part in ENTRY.split(", ")])
 
@@ -182,14 +183,14 @@ def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of whole runs of equal ``token`` from sorted batches."""
+    """Tables of whole runs of equal values in the first column from sorted batches."""
     rest = None
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
-        token = rest["token"].to_numpy()
+        token = rest.column(0).to_numpy()
         cut = int(np.searchsorted(token, token[-1]))
         if cut:
             yield rest.slice(0, cut)
@@ -232,27 +233,34 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeat = (size == -1) | ((size == 0) & ((doc != doc[head]) | (line != line[head])))
         keep, lines = repeat.copy(), np.flatnonzero((size > 0) & first)
         keep[lines] = _with_partner(token[lines], size[lines].astype(np.int64), table["place"].to_numpy()[lines].astype(np.int64))
-        out = table.set_column(table.schema.get_field_index("size"), "size", pa.array(np.where(repeat, -1, size).astype(np.int32)))
-        yield from out.filter(pa.array(keep)).to_batches()
+        # Lines that are alike share many tokens: what meets at several tokens gets one name and is compared once.
+        met = np.flatnonzero(keep & ~repeat)
+        name = token.copy()
+        if len(met):
+            starts = np.flatnonzero(np.r_[True, token[met][1:] != token[met][:-1]])
+            group = np.add.reduceat(_mix((doc[met] * 1_000_003 + line[met]).view(np.uint64)), starts)
+            name[met] = np.repeat(group, np.diff(np.r_[starts, len(met)])).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (name, doc, line, np.where(repeat, -1, size).astype(np.int32))],
+                                         names=[part.split()[0] for part in MEETING.split(", ")])
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, line)`` of the lines that match an earlier line with the same token."""
+    """``(doc_id, line)`` of the lines that match an earlier line of the same meeting."""
     for table in _runs(batches):
         found, last, earlier = [], None, []
-        columns = (table[c].to_pylist() for c in ("token", "doc_id", "line", "size", "place"))
-        for token, doc, line, size, place, data in zip(*columns, table["tokens"]):
-            if token != last:
-                last, earlier = token, []
-            if earlier and earlier[-1][3] == (doc, line):  # the same row once more
+        columns = (table[c].to_pylist() for c in ("meeting", "doc_id", "line", "size"))
+        for meeting, doc, line, size, data in zip(*columns, table["tokens"]):
+            if meeting != last:
+                last, earlier = meeting, []
+            if earlier and earlier[-1][2] == (doc, line):  # the same row once more
                 continue
             own = set(np.frombuffer(data.as_py(), dtype=f"V{TOKEN_BYTES}").tolist())
-            for other, other_size, other_place, _ in earlier:
-                if _may_match(size, place, other_size, other_place) \
+            for other, other_size, _ in earlier:
+                if min(size, other_size) >= SIMILARITY * max(size, other_size) - 1e-9 \
                         and len(own & other) >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9:
                     found.append((doc, line))
                     break
-            earlier.append((own, size, place, (doc, line)))
+            earlier.append((own, size, (doc, line)))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()),
                                               pa.array([n for _, n in found], pa.int32())], names=["doc_id", "line"])
@@ -270,9 +278,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     rare = rarity(docs)
     met = _entries(docs, rare).repartition("token").sortWithinPartitions("token", "line_key", "doc_id", "line") \
-        .mapInArrow(_meetings, ENTRY).checkpoint()
-    near = met.where("size > 0")
-    wanted = near.select("doc_id", "line").distinct().groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+        .mapInArrow(_meetings, MEETING).checkpoint()
+    near = met.where("size > 0").distinct()
+    wanted = near.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,8 +297,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     full = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \
         .mapInArrow(whole, "doc_id long, line int, tokens binary")
-    matched = near.join(full, ["doc_id", "line"]).select("token", "doc_id", "line", "size", "place", "tokens") \
-        .repartition("token").sortWithinPartitions("token", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
+    matched = near.join(full, ["doc_id", "line"]).select("meeting", "doc_id", "line", "size", "tokens") \
+        .repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
     return met.where("size = -1").select("doc_id", "line").unionByName(matched) \
         .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
