@@ -22,8 +22,9 @@ def rank_sorted_keys(keys: DataFrame, key: str, num_partitions: int | None = Non
     checkpoint_dir(spark)
     n = num_partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (keys.select(key).where(F.col(key).isNotNull())
-              .repartitionByRange(n, F.col(key)).dropDuplicates([key]).sortWithinPartitions(key))
+    # Repeats go first, with map-side aggregation, so that a much repeated key is one row of its range.
+    ranged = (keys.select(key).where(F.col(key).isNotNull()).distinct()
+              .repartitionByRange(n, F.col(key)).sortWithinPartitions(key))
     part = F.spark_partition_id()
     numbered = ranged.select(
         key, part.alias("_part"),

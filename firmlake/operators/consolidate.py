@@ -60,23 +60,12 @@ def survive(df: DataFrame, rules: Mapping[str, Sequence[Column | str]]) -> DataF
     return df.withColumns(exprs)
 
 
-def bounded_row_count(df: DataFrame, limit: int) -> int:
-    """Row count of ``df``, reading at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count()
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_broadcast_rows: int | None = None) -> DataFrame:
-    """Join a lookup table; it is broadcast only when its size is known to be small.
-
-    By default the size check is Spark's own: the planner broadcasts a side
-    whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
-    adaptive execution turns a sort-merge join into a broadcast once the
-    measured shuffle output of the lookup is under its threshold; anything
-    larger stays a sort-merge join.  No extra job runs.  With
-    ``max_broadcast_rows`` the lookup's rows are counted first (a job reading
-    at most that many rows plus one) and it is broadcast when under the bound.
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join a lookup table without a broadcast hint, so that Spark's own size check decides.
+
+    The planner broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution turns a
+    sort-merge join into a broadcast once the measured shuffle output of the
+    lookup is under its threshold; anything larger stays a sort-merge join.
     """
-    if max_broadcast_rows is not None and bounded_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
     return df.join(lookup, on, how)

@@ -6,10 +6,9 @@ every node the smallest label of its values; labels only decrease, and when a
 round changes nothing each node carries the smallest node id of its
 component.  A round is two aggregations and three joins, all partitioned by
 node, value or label, so no component, however large, is gathered in one
-aggregation.  The joins meet each edge with a single label row, so a contact
-value shared by very many firms makes one long task whose memory stays
-bounded; adaptive execution does not split it, since one join side is an
-aggregation rather than a plain shuffle.  Each round ends with pointer jumping (a node takes its
+aggregation.  The small table of labels per value is rebalanced before its join,
+which makes both sides plain shuffles: adaptive execution can then split the
+join for a contact value shared by very many firms.  Each round ends with pointer jumping (a node takes its
 label's label), so the number of rounds grows with the logarithm of the
 graph's diameter in the common case rather than with the diameter.  The
 label table is checkpointed each round to cut the lineage.  The loop runs
@@ -32,7 +31,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
     while True:
         per_value = edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
-        per_node = edges.join(per_value, value).groupBy(node).agg(F.min("vlabel").alias("cand"))
+        per_node = edges.join(per_value.hint("rebalance"), value).groupBy(node).agg(F.min("vlabel").alias("cand"))
         stepped = labels.join(per_node, node, "left") \
             .select(node, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
                     F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_moved"))
@@ -54,4 +53,4 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
 def component_sizes(components: DataFrame, node: str = "node") -> DataFrame:
     """Adds ``component_size``: nodes per component (a count per component joined back)."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component")
+    return components.join(sizes.hint("rebalance"), "component")

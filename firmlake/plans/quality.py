@@ -217,13 +217,14 @@ def chain_sizes(est: DataFrame, units: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` legal units with the most active establishments, with their denomination.
 
     The top-k is taken before the unit lookup; the k-row side is broadcast and
-    the unit table streamed through it.
+    cuts the unit table down before their join.
     """
     top = (est.where(F.col("etatAdministratifEtablissement") == "A").groupBy("siren")
            .agg(F.count_distinct("siret").alias("active_establishments"))
            .orderBy(F.desc("active_establishments"), F.asc("siren")).limit(k))
     names = units.select("siren", F.col("denominationUniteLegale").alias("denomination"))
-    return names.join(F.broadcast(top), "siren", "right").select("siren", "active_establishments", "denomination")
+    wanted = names.join(F.broadcast(top.select("siren")), "siren", "left_semi")
+    return top.join(wanted, "siren", "left").select("siren", "active_establishments", "denomination")
 
 
 def establishment_status_mix(est: DataFrame) -> DataFrame:
@@ -301,7 +302,7 @@ def merge_stock_update(current: DataFrame | None, updates: DataFrame) -> DataFra
     if current is None:
         stacked = upd
     else:
-        cur = current.select(*ESTABLISHMENT_COLUMNS, F.lit(0).alias("_gen"), F.lit(0).cast("bigint").alias(ORDER_COL))
+        cur = current.select(*ESTABLISHMENT_COLUMNS, F.lit(0).alias("_gen"), F.lit(None).cast(upd.schema[ORDER_COL].dataType).alias(ORDER_COL))
         stacked = cur.unionByName(upd)
     return latest_by_key(stacked, "siret", [STAMP, "_gen", ORDER_COL], ESTABLISHMENT_COLUMNS)
 

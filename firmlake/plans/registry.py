@@ -30,7 +30,7 @@ from firmlake.functions.normalize import (compose_siret, date_text, format_addre
 from firmlake.operators.consolidate import (drop_blank_keys, first_non_null_by_key,
                                             key_universe, lookup_join, survive,
                                             union_ranked)
-from firmlake.sources.tables import ORDER_COL, read_table, spread, write_parquet
+from firmlake.sources.tables import ORDER_COL, read_table, write_parquet
 
 # ---------------------------------------------------------------- schemas
 
@@ -322,7 +322,7 @@ def conform_establishment_sources(est: DataFrame, units: DataFrame, with_prospec
         F.col("categorieEntreprise").cast("string").alias("_type"),
         date_text("dateCreationUniteLegale").alias("_created"),
         F.coalesce(F.col("siren") == F.col("_usiren"), F.lit(False)).alias("_raw_match"),
-        F.struct(F.col("_epos").alias("a"), F.coalesce(F.col("_upos"), F.lit(-1)).alias("b")).alias(ORDER_COL),
+        F.struct(F.col("_epos").alias("a"), F.col("_upos").alias("b")).alias(ORDER_COL),
     )
     cols = [
         F.col("siret"), F.col("_k").alias("stock_siren"), F.col("_industry").alias("stock_industry_code"),
@@ -413,10 +413,6 @@ def build_golden_records(reg: DataFrame, cert: DataFrame, est: DataFrame, units:
 
 # ---------------------------------------------------------------- from stored tables
 
-# Tables whose rows go through many normalizers before any shuffle.
-_SPREAD_TABLES = {"establishments", "registrations", "certifications"}
-
-
 class RegistryTables:
     """The registry inputs stored as ``<base_dir>/<name>.parquet``."""
 
@@ -425,9 +421,7 @@ class RegistryTables:
         self.base_dir = base_dir
 
     def get(self, name: str, with_order: bool = False) -> DataFrame:
-        """The table; inputs of expensive per-row work are spread over the cores when small."""
-        df = read_table(self.spark, self.base_dir, name, with_order=with_order)
-        return spread(df) if name in _SPREAD_TABLES else df
+        return read_table(self.spark, self.base_dir, name, with_order=with_order)
 
     def golden_inputs(self) -> dict[str, DataFrame]:
         return dict(

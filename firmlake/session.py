@@ -78,9 +78,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
-def state_dir(spark: SparkSession, name: str) -> str:
-    """A folder for streaming state under the shared checkpoint location."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{tempfile.mktemp(prefix='', dir='').strip('/')}"

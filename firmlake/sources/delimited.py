@@ -54,12 +54,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str | None = None, multi
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     df = reader.csv(path)
     if with_order:
-        files = sorted(df.inputFiles())
-        rank = F.element_at(F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))]),
-                            F.col("_metadata.file_path")).cast("bigint")
-        part = F.spark_partition_id().cast("bigint")
-        local = F.monotonically_increasing_id() - F.shiftleft(part, 33)
-        df = df.withColumn("_pos", F.shiftleft(rank, 40) + local)
+        # A file is read by one task, so the running id grows with the rows of a file.
+        df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))
     return df
 
 

@@ -1,7 +1,7 @@
 """Parquet and table readers and writers.
 
-Readers can attach ``_pos``, a ``bigint`` that reproduces file order
-(file name order, then row position inside the file).  Operators that need
+Readers can attach ``_pos``, a struct that reproduces file order (file name,
+then row position inside the file), for tables of any number of files.  Operators that need
 "first in input order" semantics order by it instead of relying on the order in
 which rows happen to arrive after a shuffle.
 """
@@ -15,33 +15,15 @@ from pyspark.sql import functions as F
 
 ORDER_COL = "_pos"
 
-# _pos = file_rank * 2**40 + row index: room for 2**40 rows per file and
-# 2**23 files per table inside a signed 64-bit integer.
-_ROWS_PER_FILE_BITS = 40
-# Above this many input files the file rank comes from a broadcast join
-# instead of an inline literal map.
-_INLINE_FILE_LIMIT = 2000
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _with_file_order(spark: SparkSession, df: DataFrame) -> DataFrame:
-    files = sorted(df.inputFiles())
-    path = F.col("_metadata.file_path")
-    row = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.withColumn(ORDER_COL, row)
-    if len(files) <= _INLINE_FILE_LIMIT:
-        rank = F.element_at(
-            F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))]), path)
-        return df.withColumn(ORDER_COL, F.shiftleft(rank.cast("bigint"), _ROWS_PER_FILE_BITS) + row)
-    ranks = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_file string, _rank bigint")
-    out = df.withColumn("_file", path).join(F.broadcast(ranks), "_file", "left")
-    return out.withColumn(ORDER_COL, F.shiftleft(F.col("_rank"), _ROWS_PER_FILE_BITS) + row) \
-        .drop("_file", "_rank")
+def file_order() -> Column:
+    """File name, then row position inside the file; compares like the order in which the rows are stored."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def scan_parquet(spark: SparkSession, path: str, with_order: bool = False,
@@ -49,7 +31,7 @@ def scan_parquet(spark: SparkSession, path: str, with_order: bool = False,
     """Read Parquet (with a declared ``schema`` if given); with ``with_order`` add ``_pos``."""
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(path)
-    return _with_file_order(spark, df) if with_order else df
+    return df.withColumn(ORDER_COL, file_order()) if with_order else df
 
 
 def scan_table(spark: SparkSession, path: str, with_order: bool = False, **csv_options) -> DataFrame:
@@ -74,6 +56,12 @@ def output_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def write_parquet(df: DataFrame, path: str, if_exists: str = "error") -> bool:
     """Write ``df`` as Parquet.
 
@@ -87,16 +75,3 @@ def write_parquet(df: DataFrame, path: str, if_exists: str = "error") -> bool:
         return False
     df.write.mode("errorifexists").parquet(path)
     return True
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    A small file can come as one or two row groups, leaving most cores idle
-    for expensive per-row expressions; large inputs already have many more
-    partitions than cores and pass through unchanged (no shuffle).  Any
-    file-order column must be attached before, as it is by the readers.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

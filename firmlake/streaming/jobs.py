@@ -23,7 +23,7 @@ from firmlake.functions.responses import is_settled, response_label
 from firmlake.plans import enrichment
 from firmlake.plans.quality import ESTABLISHMENT_COLUMNS, STAMP
 from firmlake.session import checkpoint_dir
-from firmlake.sources.tables import read_table
+from firmlake.sources.tables import file_order, is_folder, read_table, table_path
 from firmlake.streaming.sink import commit_batch, latest_per_key, read_batches
 
 
@@ -69,9 +69,8 @@ def read_outcome_tally(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- current establishments
 
 def upsert_latest_establishments(extract: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep, per SIRET, the row with the newest processing stamp; ties go to the later arrival."""
-    arrival = F.struct(F.col(STAMP), F.col("_metadata.file_modification_time"),
-                       F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    """Keep, per SIRET, the row with the newest processing stamp; ties go by file order, as in the batch job."""
+    arrival = F.struct(F.col(STAMP), file_order())
     latest = extract.groupBy("siret").agg(
         F.max_by(F.struct(*[F.col(c) for c in ESTABLISHMENT_COLUMNS if c != "siret"]), arrival).alias("_r"))
     rows = latest.select("siret", *[F.col("_r")[c].alias(c) for c in ESTABLISHMENT_COLUMNS if c != "siret"])
@@ -147,7 +146,10 @@ def enrich_arriving_keys(spark: SparkSession, keys_dir: str, log_dir: str, check
 # ---------------------------------------------------------------- from stored tables
 
 def _stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, base_dir, name).schema
+    """The table as a stream: the files of its folder, or its only file."""
+    schema, path = read_table(spark, base_dir, name).schema, table_path(base_dir, name)
+    if is_folder(spark, path):
+        return stream_files(spark, path, "*.parquet", schema, max_files)
     return stream_files(spark, base_dir, f"{name}.parquet", schema, max_files)
 
 

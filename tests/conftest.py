@@ -1,31 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
+from table_checks import scale_dir
 
 from firmlake.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-REGISTRY_TABLES = [
-    "legal_units", "establishments", "registrations", "certifications", "activity_codes",
-    "postal_places", "postal_departments", "postal_routing", "api_responses", "endpoints",
-    "probe_attempts",
-]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,54 +38,3 @@ def medium():
 def odd():
     """Small copy of the tables with NULLs, repeated rows and repeated keys."""
     return scale_dir("odd")
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in REGISTRY_TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str, check_columns: bool = True):
-    if check_columns:
-        duck_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
-        assert df.columns == duck_cols
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

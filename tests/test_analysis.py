@@ -10,7 +10,7 @@ from firmlake.operators.activity_model import fit_activity_model, predict_activi
 from firmlake.operators.graph import connected_components
 from firmlake.plans import analysis
 
-from conftest import scale_dir
+from table_checks import scale_dir
 
 
 def union_find_groups(rows):

@@ -15,7 +15,7 @@ from firmlake.plans import enrichment
 from firmlake.plans import sql as reference_sql
 from firmlake.sources.keyfiles import scan_key_files, write_key_batches
 
-from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
+from table_checks import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 ORACLE_JOBS = {
     "export_key_batches": enrichment.exported_keys,

@@ -13,7 +13,7 @@ from firmlake.plans import probes
 from firmlake.plans import sql as reference_sql
 from firmlake.sources.delimited import detect_separator, scan_delimited, write_csv, write_lines
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 ORACLE_JOBS = {
     "endpoint_attempt_verdicts": probes.verdicts,

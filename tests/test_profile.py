@@ -9,7 +9,7 @@ from firmlake.operators import profile as ops
 from firmlake.plans import profile
 from firmlake.plans import sql as reference_sql
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 ORACLE_JOBS = {
     "key_stats": profile.golden_key_stats,

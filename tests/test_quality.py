@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmlake.plans import quality
 from firmlake.plans import sql as reference_sql
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 ORACLE_JOBS = {
     "orphan_establishments": quality.orphans,
@@ -135,7 +135,7 @@ def test_establishment_changes_matches_brute_force(spark):
 
 
 def _tables():
-    from conftest import scale_dir
+    from table_checks import scale_dir
     return scale_dir("sf0.001")
 
 

@@ -7,7 +7,7 @@ import pytest
 from firmlake.plans import registry
 from firmlake.plans import sql as reference_sql
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])

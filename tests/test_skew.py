@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.plans import registry
 from firmlake.sources.tables import read_table
 
-from conftest import rows_of_spark
+from table_checks import rows_of_spark
 
 
 @pytest.fixture()

@@ -14,7 +14,7 @@ from firmlake.plans import enrichment, quality
 from firmlake.plans import sql as reference_sql
 from firmlake.streaming import jobs
 
-from conftest import assert_same_rows, duck_for, rows_of_spark
+from table_checks import assert_same_rows, duck_for, rows_of_spark
 
 ORACLE_JOBS = {
     "stream_response_labels": jobs.outcome_tally,
