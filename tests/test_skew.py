@@ -73,7 +73,7 @@ def test_hot_siret_changes_are_split_and_exact(spark, medium, no_broadcast):
     extra = est.where(F.col("siret") == hot).limit(1).crossJoin(spark.range(n).withColumnRenamed("id", "i")) \
         .withColumn(quality.STAMP, F.timestamp_seconds(F.col("i") + 2_000_000_000)) \
         .withColumn("libelleVoieEtablissement", F.concat(F.lit("RUE "), (F.col("i") % 7).cast("string"))) \
-        .withColumn("_pos", F.col("i") + 10_000_000).drop("i")
+        .withColumn("_pos", F.struct(F.lit("~later").alias("file"), F.col("i").alias("row"))).drop("i")
     changes = quality.establishment_changes(est.unionByName(extra))
     got = rows_of_spark(changes)
     plan = changes._jdf.queryExecution().executedPlan().toString()
