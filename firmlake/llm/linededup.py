@@ -284,6 +284,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
+            batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1).field("text"), batch.column(2)], names=["doc_id", "text", "lines"])
             asked = dict(zip(batch.column(0).to_pylist(), map(set, batch.column(2).to_pylist())))
             for ids, lines, _, places, tokens in _batch_lines(batch):
                 places, tokens = _ordered(places, tokens, rare)
@@ -295,7 +297,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                      pa.array([_short(tokens[begins[k]:ends[k]]) for k in own], pa.binary())],
                     names=["doc_id", "line", "tokens"])
 
-    full = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \
+    # The same shuffle of whole rows as in without_repeated_lines, so that Spark runs it once for both joins:
+    # an inner join, or taking the text from the row before Python does, would make it another one.
+    full = packed_rows(docs).join(wanted.withColumnRenamed("doc_id", "_id"), "_id", "left") \
+        .select(F.col("_id").cast("long"), F.when(F.col("lines").isNotNull(), F.col("_row")).alias("_row"), "lines") \
         .mapInArrow(whole, "doc_id long, line int, tokens binary")
     matched = near.join(full, ["doc_id", "line"]).select("meeting", "doc_id", "line", "size", "tokens") \
         .repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
