@@ -43,21 +43,31 @@ class ByteNetwork:
         self.filters = {w: rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
         self.out = rng.normal(0, 0.1, (len(WIDTHS) * FILTERS + 1, len(languages))).astype(np.float32)
 
-    def pool(self, x: np.ndarray, places: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The largest response of every filter in each window, and where it lies."""
+    def pair_tables(self) -> dict[int, list[np.ndarray]]:
+        """The filters with the weights of two neighbouring bytes added up, so that half as many have to be fetched."""
+        return {w: [(table[o][:, None] + table[o + 1]).reshape(-1, FILTERS) if o + 1 < w else table[o] for o in range(0, w, 2)]
+                for w, table in self.filters.items()}
+
+    def pool(self, x: np.ndarray, tables: dict[int, list[np.ndarray]] | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The largest response of every filter in each window; without ``tables`` of pairs, also where it lies."""
         pooled, at = [], []
-        for w, table in self.filters.items():
-            n = x.shape[1] - w + 1
-            response = table[0][x[:, :n]]
-            for o in range(1, w):
-                response += table[o][x[:, o:o + n]]
-            pooled.append(response.max(axis=1))
-            if places:
-                at.append(response.argmax(axis=1))
+        single = x.T.astype(np.intp)  # places first: the maximum then runs over long rows
+        pair = single[:-1] * 256 + single[1:]
+        for w, parts in (tables or self.filters).items():
+            n, step = x.shape[1] - w + 1, 2 if tables else 1
+            response = None
+            for k, part in enumerate(parts):
+                found = np.take(part, (pair if len(part) > 256 else single)[k * step:k * step + n], axis=0, mode="clip")
+                response = found if response is None else np.add(response, found, out=response)
+            pooled.append(response.max(axis=0))
+            if tables is None:
+                at.append(response.argmax(axis=0))
         return np.concatenate([*pooled, np.ones((len(x), 1), dtype=np.float32)], axis=1), at
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        return self._softmax(np.concatenate([self.pool(x[k:k + 256])[0] for k in range(0, len(x), 256)]) @ self.out)
+        """The share of every language in each window."""
+        tables = self.pair_tables()
+        return self._softmax(np.concatenate([self.pool(x[k:k + 64], tables)[0] for k in range(0, len(x), 64)]) @ self.out)
 
     @staticmethod
     def _softmax(z: np.ndarray) -> np.ndarray:
@@ -71,7 +81,7 @@ class ByteNetwork:
         first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for step in range(1, steps + 1):
             pick = rng.integers(0, len(x), 128)
-            batch, (pooled, at) = x[pick], self.pool(x[pick], places=True)
+            batch, (pooled, at) = x[pick], self.pool(x[pick])
             error = self._softmax(pooled @ self.out)
             error[np.arange(len(pick)), y[pick]] -= 1
             error /= len(pick)
@@ -116,13 +126,16 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         texts = batch.column(1).to_pylist()
         known = [k for k, t in enumerate(texts) if t and network.languages and LETTER.search(t)]
         names, scores = ["und"] * len(texts), np.zeros(len(texts))
-        for k in known:
-            data = texts[k].encode()
-            x = windows(data)
-            weight = np.full(len(x), float(WINDOW))
-            weight[-1] = len(data) - WINDOW * (len(x) - 1)
-            share = weight @ network.probabilities(x) / len(data)
-            names[k], scores[k] = network.languages[int(share.argmax())], min(1.0, float(share.max()))
+        if known:
+            data = [texts[k].encode() for k in known]
+            cut = [windows(d) for d in data]
+            last = np.cumsum([len(x) for x in cut]) - 1
+            weight = np.full(last[-1] + 1, float(WINDOW))
+            weight[last] = [len(d) - WINDOW * (len(x) - 1) for d, x in zip(data, cut)]
+            parts = network.probabilities(np.concatenate(cut)) * weight[:, None]
+            shares = np.add.reduceat(parts, np.r_[0, last[:-1] + 1]) / np.array([len(d) for d in data])[:, None]
+            for k, share in zip(known, shares):
+                names[k], scores[k] = network.languages[int(share.argmax())], min(1.0, float(share.max()))
         return {"doc_id": batch.column(0), "lang_pred": names, "score": scores}
 
     return map_texts(docs.select("doc_id", "text"), work,
