@@ -100,12 +100,18 @@ class ByteNetwork:
 
 def fit_languages(labelled: DataFrame) -> ByteNetwork:
     """Trains on ``(doc_id, text, lang)``: of each language at most ``TRAIN_DOCUMENTS`` documents, chosen by a hash
-    of their ids, and of each of these a few windows at random places."""
+    of their ids, and of each of these a few windows at random places.
+
+    Only about three times as many documents reach the ranking, whatever the size of the table.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
+    counts = usable.groupBy("lang").agg(F.count("*").alias("_count"))
+    early = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= 3.0 * TRAIN_DOCUMENTS / F.col("_count")
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     room = F.greatest(F.length("text") - WINDOW, F.lit(1))
     cuts = F.transform(F.sequence(F.lit(1), F.lit(TRAIN_WINDOWS)),
                        lambda i: F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id", i), room) + 1).cast("int"), F.lit(WINDOW)))
-    rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)) \
+    rows = usable.join(counts, "lang").where(early) \
         .withColumn("_n", F.row_number().over(chosen)).where(F.col("_n") <= TRAIN_DOCUMENTS) \
         .select("lang", F.explode(cuts).alias("cut")).orderBy("lang", "cut").toPandas()
     languages = sorted(rows.lang.unique())
