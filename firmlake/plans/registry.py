@@ -30,7 +30,8 @@ from firmlake.functions.normalize import (compose_siret, date_text, format_addre
 from firmlake.operators.consolidate import (drop_blank_keys, first_non_null_by_key,
                                             key_universe, lookup_join, survive,
                                             union_ranked)
-from firmlake.sources.tables import ORDER_COL, read_table, write_parquet
+from firmlake.sources.delimited import write_csv
+from firmlake.sources.tables import ORDER_COL, read_table, scan_table, write_parquet
 
 # ---------------------------------------------------------------- schemas
 
@@ -215,8 +216,22 @@ def _order_if_present(df: DataFrame) -> list[F.Column]:
     return [F.col(ORDER_COL)] if ORDER_COL in df.columns else []
 
 
+# Headers of the registration file as it is published, and the column names used here.
+PUBLISHED_REGISTRATION_HEADERS = {
+    "Dénomination": "denomination", "Siren": "siren", "Nic": "nic", "Forme Juridique": "forme_juridique",
+    "Code APE": "code_ape", "Secteur d'activité": "secteur_activite", "Adresse": "adresse",
+    "Code postal": "code_postal", "Ville": "ville", "Num. dept.": "num_departement",
+    "Département": "nom_departement", "Région": "region", "Date immatriculation": "date_immatriculation",
+    "Date radiation": "date_radiation", "Statut": "statut", "Geolocalisation": "geolocalisation",
+}
+
+
 def conform_registrations(reg: DataFrame) -> DataFrame:
-    """Registration fields under their target names, keyed by the composed SIRET."""
+    """Registration fields under their target names, keyed by the composed SIRET.
+
+    Takes the published headers as well as the column names of the stored table.
+    """
+    reg = reg.withColumnsRenamed(PUBLISHED_REGISTRATION_HEADERS)
     siren = pad_identifier("siren", 9)
     nic = pad_identifier("nic", 5)
     return reg.select(
@@ -414,13 +429,20 @@ def build_golden_records(reg: DataFrame, cert: DataFrame, est: DataFrame, units:
 # ---------------------------------------------------------------- from stored tables
 
 class RegistryTables:
-    """The registry inputs stored as ``<base_dir>/<name>.parquet``."""
+    """The registry inputs stored as ``<base_dir>/<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``files`` gives other places for some of them, by name; paths that do not end
+    in ``.parquet`` are read as delimited text.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, files: dict[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.files = files or {}
 
     def get(self, name: str, with_order: bool = False) -> DataFrame:
+        if name in self.files:
+            return scan_table(self.spark, self.files[name], with_order=with_order)
         return read_table(self.spark, self.base_dir, name, with_order=with_order)
 
     def golden_inputs(self) -> dict[str, DataFrame]:
@@ -480,8 +502,17 @@ def establishment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                          stock(spark, base_dir), prospects(spark, base_dir)], "siret")
 
 
-def golden_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_golden_records(**RegistryTables(spark, base_dir).golden_inputs())
+def golden_records(spark: SparkSession, base_dir: str, files: dict[str, str] | None = None) -> DataFrame:
+    return build_golden_records(**RegistryTables(spark, base_dir, files).golden_inputs())
+
+
+def write_golden_records(spark: SparkSession, base_dir: str, out_path: str, files: dict[str, str] | None = None) -> None:
+    """Write the golden records: as Parquet if ``out_path`` ends in ``.parquet``, as CSV otherwise."""
+    golden = golden_records(spark, base_dir, files)
+    if out_path.rstrip("/").lower().endswith(".parquet"):
+        write_parquet(golden, out_path)
+    else:
+        write_csv(golden, out_path)
 
 
 def golden_records_with_valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from firmlake.plans import enrichment, quality, registry
+from firmlake.sources.delimited import write_csv
 from firmlake.sources.tables import read_table
 
 from table_checks import rows_of_spark
@@ -54,3 +55,16 @@ def test_raw_responses_are_stored_before_parsing(spark, odd):
     stored = enrichment.write_enrichment(spark, read_table(spark, odd, "api_responses"), raw, out)
     assert spark.read.parquet(raw).count() == read_table(spark, odd, "api_responses").count()
     assert rows_of_spark(stored) == rows_of_spark(enrichment.enriched(spark, odd))
+
+
+def test_golden_records_from_delimited_text_with_published_headers(spark, small):
+    tables = registry.RegistryTables(spark, small)
+    published = {column: header for header, column in registry.PUBLISHED_REGISTRATION_HEADERS.items()}
+    files = {name: _fresh(name) for name in ("registrations", "certifications", "activity_codes", "postal_places")}
+    for name, path in files.items():
+        table = tables.get(name)
+        write_csv(table.withColumnsRenamed(published) if name == "registrations" else table, path, sep=";")
+    expected = rows_of_spark(registry.golden_records(spark, small))
+    out = _fresh("golden.parquet")
+    registry.write_golden_records(spark, small, out, files)
+    assert rows_of_spark(spark.read.parquet(out)) == expected
