@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.normalize import clean_siret, collapse_spaces, digits_only, siren_of
-from firmlake.functions.responses import is_settled, response_label
+from firmlake.functions.responses import coarse_label, is_settled, response_label
 from firmlake.operators.batching import assign_batches, smallest_keys
 from firmlake.plans import registry
-from firmlake.sources.keyfiles import write_key_batches
+from firmlake.sources.keyfiles import write_by_batch, write_key_batches
 from firmlake.sources.tables import read_table
 
 # Keys per exported batch file.
@@ -126,6 +126,16 @@ def batch_progress(batches: DataFrame, done_keys: DataFrame) -> DataFrame:
     return per_batch.select("batch_id", "total", "processed", state.alias("state"))
 
 
+def batch_results(batches: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The enriched row of every exported key that has one, as ``success`` or ``no_data``.
+
+    Rate-limited requests are repeated and leave no result.
+    """
+    results = enriched.where(F.col("api_status") != "rate_limited").withColumn("api_status", coarse_label("api_status"))
+    return batches.select("batch_id", F.col("siret").alias("queried_siret")).join(results, "queried_siret") \
+        .select("batch_id", *ENRICHED_COLUMNS)
+
+
 def enrichment_throughput(responses: DataFrame) -> DataFrame:
     """Per run: responses, keys touched, settled rows, failures by kind, first and last call."""
     labelled = label_responses(responses)
@@ -197,6 +207,15 @@ def progress_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_progress(exported_keys(spark, base_dir), done)
 
 
+def results_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return batch_results(exported_keys(spark, base_dir), enriched(spark, base_dir))
+
+
+def write_batch_results(spark: SparkSession, base_dir: str, out_dir: str, prefix: str = "siret_batch") -> int:
+    """Write one Parquet table per batch, named like its key file; returns the number of tables."""
+    return write_by_batch(results_by_batch(spark, base_dir), out_dir, prefix, "parquet", "queried_siret")
+
+
 def throughput_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrichment_throughput(responses(spark, base_dir))
 

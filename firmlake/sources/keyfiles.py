@@ -18,25 +18,30 @@ def _fs(spark: SparkSession, path: str):
 
 def write_key_batches(batches: DataFrame, out_dir: str, prefix: str = "siret_batch",
                       key: str = "siret") -> int:
-    """Write one sorted text file per ``batch_id`` and return the number of files.
+    """Write one sorted text file of keys per ``batch_id`` and return the number of files."""
+    return write_by_batch(batches.select("batch_id", key), out_dir, prefix, "txt", key)
+
+
+def write_by_batch(rows: DataFrame, out_dir: str, prefix: str, suffix: str, key: str) -> int:
+    """Write one file per ``batch_id``, sorted by ``key``, as text (``txt``) or ``parquet``; returns the number of files.
 
     Each batch is written by one task (a batch is at most the batch size), into
     a staging folder this call creates inside ``out_dir``; the part files are
-    then renamed to ``<prefix>_<batch:05d>.txt`` and the staging folder
+    then renamed to ``<prefix>_<batch:05d>.<suffix>`` and the staging folder
     removed.  Batch files already in ``out_dir`` are never deleted: the call
     refuses to mix a new export with an earlier one, so each export goes to a
     new folder.
     """
-    spark = batches.sparkSession
+    spark = rows.sparkSession
     fs, root = _fs(spark, out_dir)
     jvm = spark.sparkContext._jvm
     if fs.exists(root):
-        existing = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{prefix}_*.txt"))
+        existing = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{prefix}_*.{suffix}"))
         if existing is not None and len(existing) > 0:
-            raise FileExistsError(f"{out_dir} already holds {prefix}_*.txt batch files")
+            raise FileExistsError(f"{out_dir} already holds {prefix}_*.{suffix} batch files")
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (batches.select("batch_id", key).repartition("batch_id").sortWithinPartitions("batch_id", key)
-     .write.partitionBy("batch_id").text(staging))
+    (rows.repartition("batch_id").sortWithinPartitions("batch_id", key)
+     .write.partitionBy("batch_id").format("text" if suffix == "txt" else suffix).save(staging))
     count = 0
     for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
         name = status.getPath().getName()
@@ -46,7 +51,7 @@ def write_key_batches(batches: DataFrame, out_dir: str, prefix: str = "siret_bat
         parts = [p for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for batch {batch_id}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{prefix}_{batch_id:05d}.txt")
+        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{prefix}_{batch_id:05d}.{suffix}")
         if not fs.rename(parts[0].getPath(), target):
             raise RuntimeError(f"could not move batch {batch_id} into place")
         count += 1

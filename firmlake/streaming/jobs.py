@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.responses import is_settled, response_label
-from firmlake.plans import enrichment
+from firmlake.plans import enrichment, registry
 from firmlake.plans.quality import ESTABLISHMENT_COLUMNS, STAMP
 from firmlake.session import checkpoint_dir
 from firmlake.sources.tables import file_order, is_folder, read_table, table_path
@@ -68,13 +68,17 @@ def read_outcome_tally(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current establishments
 
-def upsert_latest_establishments(extract: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep, per SIRET, the row with the newest processing stamp; ties go by file order, as in the batch job."""
+def _latest_rows(extract: DataFrame) -> DataFrame:
+    """Per SIRET the row with the newest processing stamp; ties go by file order, as in the batch job."""
     arrival = F.struct(F.col(STAMP), file_order())
     latest = extract.groupBy("siret").agg(
         F.max_by(F.struct(*[F.col(c) for c in ESTABLISHMENT_COLUMNS if c != "siret"]), arrival).alias("_r"))
-    rows = latest.select("siret", *[F.col("_r")[c].alias(c) for c in ESTABLISHMENT_COLUMNS if c != "siret"])
-    _run(rows, "update", out_dir, checkpoint)
+    return latest.select("siret", *[F.col("_r")[c].alias(c) for c in ESTABLISHMENT_COLUMNS if c != "siret"])
+
+
+def upsert_latest_establishments(extract: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep the newest row of every SIRET while extracts stream in."""
+    _run(_latest_rows(extract), "update", out_dir, checkpoint)
 
 
 def read_latest_establishments(spark: SparkSession, out_dir: str, schema) -> DataFrame:
@@ -82,6 +86,34 @@ def read_latest_establishments(spark: SparkSession, out_dir: str, schema) -> Dat
     return latest_per_key(read_batches(spark, out_dir, ddl), ["siret"]).select(*ESTABLISHMENT_COLUMNS)
 
 
+# ---------------------------------------------------------------- current leads
+
+def upsert_current_leads(extract: DataFrame, units: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep the lead list of the newest establishment rows while they stream in.
+
+    Every micro-batch stores the re-extracted establishments as the leads they
+    have become, or, where they no longer qualify, as rows without a lead.
+    Their plain rows are stored beside the list first, since the stateful part
+    of the stream must run only once.
+    """
+    def store(rows: DataFrame, batch_id: int) -> None:
+        latest = rows.sparkSession.read.schema(rows.schema).parquet(commit_batch(rows, f"{out_dir}/establishments", batch_id))
+        leads = registry.build_leads(latest, units)
+        lead = leads.select("siret", F.struct(*[c for c in leads.columns if c != "siret"]).alias("lead"))
+        commit_batch(latest.select("siret").join(lead, "siret", "left"), out_dir, batch_id)
+
+    query = (_latest_rows(extract).writeStream.outputMode("update").foreachBatch(store)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_current_leads(spark: SparkSession, out_dir: str, lead_schema) -> DataFrame:
+    """The current lead list; ``lead_schema`` is the schema of :func:`firmlake.plans.registry.build_leads`."""
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in lead_schema.fields if f.name != "siret")
+    rows = latest_per_key(read_batches(spark, out_dir, f"siret string, lead struct<{fields}>"), ["siret"])
+    return rows.where(F.col("lead").isNotNull()).select("siret", "lead.*")
+
+
 # ---------------------------------------------------------------- batch progress
 
 DONE_SCHEMA = "siret string, batch_id int"
@@ -165,6 +197,13 @@ def latest_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_latest_establishments(spark, out, read_table(spark, base_dir, "establishments").schema)
 
 
+def current_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = fresh_dirs(spark, "current-leads")
+    units = read_table(spark, base_dir, "legal_units")
+    upsert_current_leads(_stream_table(spark, base_dir, "establishments"), units, out, ckpt)
+    return read_current_leads(spark, out, registry.lead_list(spark, base_dir).schema)
+
+
 def streamed_batch_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = fresh_dirs(spark, "batch-progress")
     checkpoint_dir(spark)

@@ -27,9 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def commit_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder (see module docstring)."""
-    df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+def commit_batch(df: DataFrame, out_dir: str, batch_id: int) -> str:
+    """Write one micro-batch to its own folder (see module docstring) and return that folder."""
+    folder = f"{out_dir.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def committed_batches(spark: SparkSession, out_dir: str) -> dict[int, str]:
