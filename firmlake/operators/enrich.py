@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -135,15 +136,17 @@ def enrich_incrementally(keys: DataFrame, log_dir: str, fetch: Callable[[str], R
                          **fetch_options) -> int:
     """Fetch pending keys chunk by chunk, appending each chunk to the log; returns keys fetched."""
     spark = keys.sparkSession
-    checkpoint_dir(spark)
+    plan_dir = f"{checkpoint_dir(spark).rstrip('/')}/enrichment-plan-{uuid.uuid4().hex}"
     log = spark.read.parquet(log_dir) if _log_exists(spark, log_dir) else None
-    planned = plan_run(keys, log, max_keys, chunk_size, key).checkpoint(eager=True)
-    n = planned.count()
+    # One folder per chunk, so that each chunk's job reads its own keys only.
+    plan_run(keys, log, max_keys, chunk_size, key).write.partitionBy("chunk").parquet(plan_dir)
+    schema = f"`{key}` string, rank bigint"
+    n = spark.read.schema(f"{schema}, chunk int").parquet(plan_dir).count()
     # New responses are numbered after the log's largest id, so ids stay unique
     # however many passes share a run number.
     first_id = (log.agg(F.max("response_id")).first()[0] or 0) if log is not None else 0
     for chunk in range(1, math.ceil(n / chunk_size) + 1):
-        part = planned.where(F.col("chunk") == chunk)
+        part = spark.read.schema(schema).parquet(f"{plan_dir}/chunk={chunk}")
         raw = fetch_by_key(part.select(key, "rank"), fetch, key=key, rate=rate, partitions=partitions,
                            carry=["rank"], **fetch_options)
         rows = raw.select(

@@ -11,6 +11,8 @@ is a ``max_by`` aggregation per key, which reduces on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,27 +66,33 @@ def settled_keys(responses: DataFrame) -> DataFrame:
     return label_responses(responses).where("settled").select("key").distinct()
 
 
-def choose_responses(responses: DataFrame) -> DataFrame:
-    """Per key the latest settled response, else the latest one (ties: larger response_id)."""
-    labelled = label_responses(responses)
-    preference = F.struct(F.col("settled").cast("int"), F.col("fetched_at"), F.col("response_id"))
-    chosen = labelled.groupBy("key").agg(
-        F.max_by(F.struct("response_id", "label", "body"), preference).alias("c"))
-    return chosen.select(F.col("key"), "c.response_id", "c.label", "c.body")
-
-
 def first_hit(body: F.Column) -> F.Column:
     """The first element of the payload's ``results`` array, as JSON text."""
     return F.get_json_object(body, "$.results[0]")
 
 
+def parsed_hit(body: F.Column) -> F.Column:
+    """The first hit's fields of the enriched table, as a struct."""
+    return F.from_json(first_hit(body), HIT_SCHEMA)
+
+
+def choose_responses(responses: DataFrame, hit: Callable[[F.Column], F.Column] = parsed_hit) -> DataFrame:
+    """Per key the latest settled response, else the latest one (ties: larger response_id).
+
+    ``hit`` makes of a successful response's body what is kept of it.  That
+    happens once per response and before the aggregation, so whole bodies are
+    neither shuffled nor, on a stream, held as state.
+    """
+    labelled = label_responses(responses)
+    preference = F.struct(F.col("settled").cast("int"), F.col("fetched_at"), F.col("response_id"))
+    kept = F.struct("response_id", "label", F.when(F.col("label") == "success", hit(F.col("body"))).alias("hit"))
+    return labelled.groupBy("key").agg(F.max_by(kept, preference).alias("c")).select("key", "c.*")
+
+
 def enrich_chosen(chosen: DataFrame) -> DataFrame:
     """The enriched row of each key from its chosen response."""
-    hit = F.from_json(first_hit(F.col("body")), HIT_SCHEMA)
-    success = F.col("label") == "success"
-    return chosen.select(
-        F.col("key").alias("queried_siret"), F.col("label").alias("api_status"),
-        *[F.when(success, hit[f]).alias(f) for f in HIT_FIELDS])
+    return chosen.select(F.col("key").alias("queried_siret"), F.col("label").alias("api_status"),
+                         *[F.col("hit")[f].alias(f) for f in HIT_FIELDS])
 
 
 def enrich_responses(responses: DataFrame) -> DataFrame:
@@ -92,17 +100,18 @@ def enrich_responses(responses: DataFrame) -> DataFrame:
     return enrich_chosen(choose_responses(responses))
 
 
-def records_to_table(responses: DataFrame) -> DataFrame:
-    """First search hits as columns: the union of their member names, NULL where absent.
+def records_to_table(responses: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """First search hits as columns: the members ``names``, NULL where absent.
 
-    Member values are text; nested objects and lists stay JSON text.  The set
-    of member names (the payload's schema, a handful of names) is discovered
-    with one distinct aggregation and is the only thing brought to the driver.
+    Member values are text; nested objects and lists stay JSON text.  Without
+    ``names`` the columns are the union of all member names, which one
+    distinct aggregation finds and brings to the driver: give them where the
+    payload may hold any number of different names.
     """
-    chosen = choose_responses(responses).where(F.col("label") == "success")
-    members = F.from_json(first_hit(F.col("body")), "map<string,string>")
-    hits = chosen.select(F.col("key").alias("queried_siret"), members.alias("m"))
-    names = sorted(r[0] for r in hits.select(F.explode(F.map_keys("m"))).distinct().collect())
+    members = choose_responses(responses, lambda body: F.from_json(first_hit(body), "map<string,string>"))
+    hits = members.where(F.col("label") == "success").select(F.col("key").alias("queried_siret"), F.col("hit").alias("m"))
+    if names is None:
+        names = sorted(r[0] for r in hits.select(F.explode(F.map_keys("m"))).distinct().collect())
     return hits.select("queried_siret", *[F.col("m").getItem(n).alias(n) for n in names])
 
 

@@ -8,10 +8,12 @@ shared checkpoint folder and derives every profile table from that copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.normalize import null_tokens_to_null
+from firmlake.functions.normalize import null_tokens_to_null, pad_identifier
 from firmlake.operators import profile as ops
 from firmlake.plans import registry
 from firmlake.session import checkpoint_dir
@@ -82,20 +84,24 @@ def top_department_postal_codes(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_keys_by_source(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL SIRETs per prepared source and in the golden records."""
+    """HyperLogLog++ estimate of distinct non-NULL SIRETs per prepared source and in the golden records.
+
+    The sources' rows are counted as they are, not collapsed first: only key
+    columns are read, and no row is shuffled for the count.
+    """
+    t = registry.RegistryTables(spark, base_dir)
+    est = t.get("establishments")
     sources = {
-        "registrations": registry.registrations(spark, base_dir),
-        "certifications": registry.certifications(spark, base_dir),
-        "stock": registry.stock(spark, base_dir),
-        "prospects": registry.prospects(spark, base_dir),
-        "golden": registry.golden_records(spark, base_dir),
+        "registrations": registry.conform_registrations(t.get("registrations")),
+        "certifications": registry.conform_certifications(t.get("certifications")),
+        "stock": registry.active_public_establishments(est).select(pad_identifier("siret", 14).alias("siret")),
+        "prospects": registry.build_leads(est, t.get("legal_units")).select(pad_identifier("siret", 14).alias("siret")),
     }
-    out = None
-    for name, df in sources.items():
-        one = df.agg(F.approx_count_distinct("siret", rsd).cast("double").alias("distinct_keys")) \
-            .select(F.lit(name).alias("source"), "distinct_keys")
-        out = one if out is None else out.unionByName(one)
-    return out
+    keys = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("source"), "siret") for name, df in sources.items()])
+    held = {name: F.when(F.col("source") == name, F.col("siret")) for name in sources}
+    held["golden"] = F.when(F.col("siret") != "", F.col("siret"))  # every non-blank key of a source has a golden record
+    counts = keys.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(name) for name, c in held.items()])
+    return counts.unpivot([], list(held), "source", "distinct_keys")
 
 
 def profile_golden(golden: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.normalize import null_tokens_to_null
+
 # Candidate separators in tie-break order.
 SEPARATORS = [";", ",", "\t", "|"]
 # A NULL token that cannot occur in text, so that "" stays empty text.
@@ -37,9 +39,10 @@ def header_line(spark: SparkSession, path: str) -> str:
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str | None = None, multiline: bool = True,
-                   with_order: bool = False) -> DataFrame:
+                   with_order: bool = False, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read a delimited file or folder with a header; every column is text.
 
+    Values equal to one of ``null_tokens`` are read as NULL.
     Extra fields beyond the header are dropped and missing ones are NULL.
     With ``with_order`` a ``_pos`` column restores file order: file name rank,
     then row within the file; files are then parsed whole (one task each).
@@ -53,6 +56,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str | None = None, multi
               .option("multiLine", multiline or with_order).option("enforceSchema", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     df = reader.csv(path)
+    if null_tokens:
+        df = df.withColumns({n: null_tokens_to_null(F.col(f"`{n}`"), list(null_tokens)) for n in names})
     if with_order:
         # A file is read by one task, so the running id grows with the rows of a file.
         df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))

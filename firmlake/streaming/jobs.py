@@ -134,15 +134,12 @@ def read_batch_progress(spark: SparkSession, out_dir: str, batches: DataFrame) -
 
 # ---------------------------------------------------------------- replayed enrichment
 
-CHOSEN_SCHEMA = "key string, response_id bigint, label string, body string"
+CHOSEN_SCHEMA = f"key string, response_id bigint, label string, hit struct<{enrichment.HIT_SCHEMA}>"
 
 
 def replay_responses(responses: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep, per key, the latest settled response (else the latest), as the log streams in."""
-    labelled = responses.withColumn("label", response_label("http_status", "body"))
-    preference = F.struct(is_settled("label").cast("int"), F.col("fetched_at"), F.col("response_id"))
-    chosen = labelled.groupBy("key").agg(F.max_by(F.struct("response_id", "label", "body"), preference).alias("c"))
-    _run(chosen.select("key", "c.response_id", "c.label", "c.body"), "update", out_dir, checkpoint)
+    _run(enrichment.choose_responses(responses), "update", out_dir, checkpoint)
 
 
 def read_replayed(spark: SparkSession, out_dir: str) -> DataFrame:

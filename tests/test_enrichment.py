@@ -94,3 +94,20 @@ def test_key_batch_files_round_trip(spark, small):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, batches.collect()))
     with pytest.raises(FileExistsError):
         write_key_batches(batches, out, "siret_batch")
+
+
+def test_hits_as_columns(spark):
+    # Made-up answers: members that one hit lacks, nested values, and a member named like the key column.
+    bodies = ['{"results": [{"a": "x", "n": {"b": [1, 2]}}, {"z": 1}]}', '{"results": [{"a": 5, "queried": null}]}', '{"results": []}']
+    log = spark.createDataFrame([(k, f"k{k}", 1, 200, b, None) for k, b in enumerate(bodies)],
+                                "response_id long, key string, run_id int, http_status int, body string, error string") \
+        .withColumn("fetched_at", F.current_timestamp())
+    got = enrichment.records_to_table(log)
+    assert got.columns == ["queried_siret", "a", "n", "queried"]
+    assert sorted(map(tuple, got.collect())) == [("k0", "x", '{"b":[1,2]}', None), ("k1", "5", None, None)]
+    assert sorted(map(tuple, enrichment.records_to_table(log, ["a", "other"]).collect())) == [("k0", "x", None), ("k1", "5", None)]
+
+
+def test_responses_are_parsed_once_and_bodies_stay_behind(spark, odd):
+    plan = enrichment.enriched(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1

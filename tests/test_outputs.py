@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from firmlake.plans import enrichment, quality, registry
-from firmlake.sources.delimited import write_csv
+from firmlake.sources.delimited import scan_delimited, write_csv
 from firmlake.sources.tables import read_table
 
 from table_checks import rows_of_spark
@@ -68,3 +68,11 @@ def test_golden_records_from_delimited_text_with_published_headers(spark, small)
     out = _fresh("golden.parquet")
     registry.write_golden_records(spark, small, out, files)
     assert rows_of_spark(spark.read.parquet(out)) == expected
+
+
+def test_null_tokens_of_delimited_text(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "in.csv"), "w") as out:
+        out.write('a;b.c\n[ND];1\n"";NA\nna;[ND] \n')
+    got = scan_delimited(spark, folder, null_tokens=["[ND]", "NA", ""])
+    assert [tuple(r) for r in got.collect()] == [(None, "1"), (None, None), ("na", "[ND] ")]

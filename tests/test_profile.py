@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import profile as ops
-from firmlake.plans import profile
+from firmlake.plans import profile, registry
 from firmlake.plans import sql as reference_sql
 
 from table_checks import assert_same_rows, duck_for
@@ -65,3 +65,13 @@ def test_profile_report_sections(spark, small):
     assert {"shape", "null_count", "top_city", "status", "coverage"} <= sections
     shape = {r["item"]: r["value"] for r in report.where(F.col("section") == "shape").collect()}
     assert shape["column_count"] == 68
+
+
+def test_estimated_keys_by_source(spark, odd):
+    exact = {"registrations": registry.registrations, "certifications": registry.certifications, "stock": registry.stock,
+             "prospects": registry.prospects, "golden": registry.golden_records}
+    got = {r.source: r.distinct_keys for r in profile.approx_keys_by_source(spark, odd).collect()}
+    assert got.keys() == exact.keys()
+    for name, source in exact.items():
+        n = source(spark, odd).select("siret").where("siret IS NOT NULL").distinct().count()
+        assert abs(got[name] - n) <= 0.05 * n

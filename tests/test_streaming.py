@@ -10,9 +10,10 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from firmlake.plans import enrichment, quality
+from firmlake.plans import enrichment, quality, registry
 from firmlake.plans import sql as reference_sql
 from firmlake.streaming import jobs
+from firmlake.streaming.sink import committed_batches, compact
 
 from table_checks import assert_same_rows, duck_for, rows_of_spark
 
@@ -67,6 +68,19 @@ def test_latest_establishments_with_restarts(spark, odd):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_current_leads_with_restarts(spark, odd):
+    staging, names = _split_table(os.path.join(odd, "establishments.parquet"), 4, seed=8)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, ckpt = jobs.fresh_dirs(spark, "test-leads")
+    schema = spark.read.parquet(os.path.join(odd, "establishments.parquet")).schema
+    units = spark.read.parquet(os.path.join(odd, "legal_units.parquet"))
+    for chunk in (names[:2], names[2:]):
+        _release(staging, chunk, folder)
+        jobs.upsert_current_leads(jobs.stream_files(spark, folder, "*.parquet", schema, 1), units, out, ckpt)
+    want = registry.build_leads(quality.current_establishments(spark, odd), units)
+    assert rows_of_spark(jobs.read_current_leads(spark, out, want.schema)) == rows_of_spark(want)
+
+
 def test_response_streams_with_late_rows_and_restarts(spark, odd):
     # Slices written out of order: rows of earlier runs arrive after later ones.
     staging, names = _split_table(os.path.join(odd, "api_responses.parquet"), 6, seed=5)
@@ -85,6 +99,9 @@ def test_response_streams_with_late_rows_and_restarts(spark, odd):
                                 *progress)
     con = duck_for(odd)
     assert_same_rows(jobs.read_outcome_tally(spark, tally[0]), con, reference_sql.load("stream_response_labels"))
-    assert rows_of_spark(jobs.read_replayed(spark, replay[0])) == rows_of_spark(enrichment.enriched(spark, odd))
+    for _ in range(2):
+        assert rows_of_spark(jobs.read_replayed(spark, replay[0])) == rows_of_spark(enrichment.enriched(spark, odd))
+        compact(spark, replay[0], jobs.CHOSEN_SCHEMA, ["key"])
+    assert len(committed_batches(spark, replay[0])) == 1
     assert_same_rows(jobs.read_batch_progress(spark, progress[0], batches), con,
                      reference_sql.load("batch_progress"))
