@@ -7,6 +7,8 @@ taken from all documents of a language (or of a script, where no language is
 known).  A short text strays further from the usual value by chance, so a
 document's distance from its language's median is multiplied by the square root
 of its number of tokens before it is compared with the quartiles of that value.
+Beyond ``STEADY_TOKENS`` tokens chance hardly matters, since texts differ in
+themselves, and the factor stays the same: length alone rejects no text.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# Tokens of a window for the entropy, and the number from which distances are no longer scaled up.
+ENTROPY_TOKENS = 128
+STEADY_TOKENS = 1024
 
 # Letters outside these scripts count as "other".
 SCRIPTS = {
@@ -74,23 +79,39 @@ def script_of(text: str) -> str:
     return best if counts[best] else "other"
 
 
+def token_entropy(ids: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
+    """Every text's mean entropy over windows of ``ENTROPY_TOKENS`` tokens, as a share of the largest possible.
+
+    ``ids`` holds the tokens of all texts, ``count`` the number of each text's.
+    The windows cover the whole text; the last one ends with it and may overlap
+    the one before.  A shorter text is one window.
+    """
+    length, windows = np.minimum(count, ENTROPY_TOKENS), -(-count // ENTROPY_TOKENS)
+    text = np.repeat(np.arange(len(count)), windows)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = (np.cumsum(count) - count)[text] + np.minimum(number * ENTROPY_TOKENS, (count - length)[text])
+    total = length[text]
+    window = np.repeat(np.arange(len(text)), total)
+    at = np.arange(len(window)) + np.repeat(start - np.cumsum(total) + total, total)
+    pairs, times = np.unique(window * size + ids[at], return_counts=True)
+    share = times / total[pairs // size]
+    entropy = np.bincount(pairs // size, -share * np.log2(share), minlength=len(text)) / np.log2(np.maximum(total, 2))
+    return np.bincount(text, entropy, minlength=len(count)) / np.maximum(windows, 1)
+
+
 def fertility(texts: list[str], model: bytes) -> dict[str, np.ndarray]:
     """The values of ``FERTILITY``; a text without tokens has zeros.
 
-    ``token_entropy`` is the entropy of the text's tokens divided by the largest
-    that as many tokens could have, so 1 means that no token repeats.
+    A ``token_entropy`` of 1 means that no token repeats within a window.
     """
     encoder = encoder_for(model)
     ids, count = encoder.encode(texts)
     text = np.repeat(np.arange(len(texts)), count)
     total = np.maximum(count, 1)
-    pairs, times = np.unique(text * encoder.size + ids, return_counts=True)
-    share = times / total[pairs // encoder.size]
-    entropy = np.bincount(pairs // encoder.size, -share * np.log2(share), minlength=len(texts))
     in_bytes = np.bincount(text, np.isin(ids, encoder.bytes), minlength=len(texts))
     chars = np.array([len(t) for t in texts])
     return {"n_tokens": count, "chars_per_token": chars / total, "byte_share": in_bytes / total,
-            "token_entropy": np.where(count > 1, entropy / np.log2(np.maximum(total, 2)), 0.0)}
+            "token_entropy": token_entropy(ids, count, encoder.size)}
 
 
 def measure(docs: DataFrame, model: bytes) -> DataFrame:
@@ -114,7 +135,7 @@ def scaled_distances(measured: DataFrame) -> DataFrame:
     medians = usual.groupBy("group_key").agg(*(F.percentile_approx(m, 0.5, 1000).alias(f"{m}_median") for m in BANDS))
 
     def strayed(m: str):
-        return (F.col(m) - F.col(f"{m}_median")) * F.sqrt("n_tokens")
+        return (F.col(m) - F.col(f"{m}_median")) * F.sqrt(F.least("n_tokens", F.lit(STEADY_TOKENS)))
 
     spreads = usual.join(medians, "group_key").groupBy("group_key").agg(*(
         F.percentile_approx(strayed(m), [0.25, 0.75], 1000).alias(m) for m in BANDS)) \

@@ -96,6 +96,22 @@ def test_quality_counts(docs):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def made_up_prose(rng, n):
+    """Words of made-up syllables, some far more frequent than others, in sentences and lines."""
+    parts = "the and ing er ou tion st re ha ly ed on".split()
+    words = ["".join(parts[k // 12 ** i % 12] for i in range(1 + (k > 11) + (k > 155))) for k in range(1500)]
+    drawn = rng.choices(words, [1 / (k + 20) for k in range(1500)], k=n)
+    return " ".join(w + rng.choice([".", ".\n", ","]) if rng.random() < 0.12 else w for w in drawn)
+
+
+def test_quality_keeps_long_text(spark):
+    rng = random.Random(8)
+    rows = [(k, made_up_prose(rng, rng.randint(40, 900)), "en") for k in range(150)] + [(900, made_up_prose(rng, 150_000), "en")]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), piece_model()).collect()}
+    assert got[900].n_tokens > 300_000 and got[900].kept
+    assert sum(got[k].kept for k in range(150)) >= 149
+
+
 def test_mix(docs):
     sizes = {r.doc_id: len(WORD.findall(r.text or "")) for r in docs.collect()}
     rows = mixing.taken_words(mixing.mix(docs, slot_words=500)).collect()
