@@ -43,8 +43,11 @@ SCRIPTS = {
 }
 
 # Rejection bands: the largest scaled distance below and above the median, in
-# distances between the quartiles.
-BANDS = {"chars_per_token": (5.0, 8.0), "byte_share": (None, 12.0), "token_entropy": (15.0, None)}
+# distances between the quartiles.  The lower ones keep every clean text of a
+# labelled half, the entropy's with some room: 0 of its 1,696 clean and 127 of its 136
+# noisy texts go, and 0 of 1,634 and 155 of 165 in the half held out.  The upper ones
+# are for texts in unknown characters, of which the labelled ones have none.
+BANDS = {"chars_per_token": (6.0, 8.0), "byte_share": (None, 12.0), "token_entropy": (2.5, None)}
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FERTILITY = "n_tokens long, chars_per_token double, byte_share double, token_entropy double"

@@ -112,6 +112,19 @@ def test_quality_keeps_long_text(spark):
     assert sum(got[k].kept for k in range(150)) >= 149
 
 
+def test_quality_tells_noise_from_prose(spark):
+    rng = random.Random(9)
+    texts = [made_up_prose(rng, rng.randint(60, 900)) for _ in range(300)]
+    # Deliberately corrupted for the test: stray marks after most words, or cells of a table without sentences.
+    marked = [" ".join(w + rng.choice(["***", "%%%", "&&&", "$$$", "###", ""]) for w in t.split()) for t in texts[:15]]
+    cells = [" | ".join(t.split()) for t in texts[15:30]]
+    rows = [(k, t, "en") for k, t in enumerate(texts[30:] + marked + cells)]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), piece_model()).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert sum(got[k].kept for k in range(270)) >= 268
+    assert sum(got[k].kept for k in range(270, 300)) <= 3
+
+
 def test_mix(docs):
     sizes = {r.doc_id: len(WORD.findall(r.text or "")) for r in docs.collect()}
     rows = mixing.taken_words(mixing.mix(docs, slot_words=500)).collect()
