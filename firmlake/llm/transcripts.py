@@ -51,20 +51,21 @@ def logs(steps: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log(steps / steps.sum(axis=1, keepdims=True)), np.log(seen / seen.sum(axis=1, keepdims=True))
 
 
-def read_lines(text: str) -> tuple[list[str], list[int], list[int]]:
-    """The lines with something in them without their markers, the symbol of each, and where its marker ends."""
-    lines, symbols, ends, empty = [], [], [], 0
+def read_lines(text: str) -> tuple[list[str], list[int], list[int], list[str]]:
+    """The lines with something in them, the symbol of each, where its marker ends, and the empty lines before it."""
+    lines, symbols, ends, gaps, empty = [], [], [], [], []
     for line in text.split("\n"):
         if not line.strip():
-            empty = 1
+            empty.append(line + "\n")
             continue
         found = MARKER.match(line)
         marker = 1 + ROLE_OF[next(filter(None, found.groups())).lower()] if found else 0
         lines.append(line)
-        symbols.append(marker * 4 + empty * 2 + line.rstrip().endswith("?"))
+        symbols.append(marker * 4 + bool(empty) * 2 + line.rstrip().endswith("?"))
         ends.append(found.end() if found else 0)
-        empty = 0
-    return lines, symbols, ends
+        gaps.append("".join(empty))
+        empty = []
+    return lines, symbols, ends, gaps
 
 
 def viterbi(symbols: list[int], steps: np.ndarray, seen: np.ndarray) -> list[int]:
@@ -85,17 +86,20 @@ def viterbi(symbols: list[int], steps: np.ndarray, seen: np.ndarray) -> list[int
 
 
 def turns(text: str | None, steps: np.ndarray, seen: np.ndarray) -> list[tuple[str, str]]:
-    """``(role, text)`` of the transcript's turns; markers are cut where they open a turn."""
-    lines, symbols, ends = read_lines(text or "")
+    """``(role, text)`` of the transcript's turns; markers are cut where they open a turn.
+
+    Empty lines stay inside a turn and go at its borders.
+    """
+    lines, symbols, ends, gaps = read_lines(text or "")
     found: list[tuple[str, list[str]]] = []
-    for line, state, symbol, end in zip(lines, viterbi(symbols, steps, seen), symbols, ends):
+    for line, state, symbol, end, gap in zip(lines, viterbi(symbols, steps, seen), symbols, ends, gaps):
         role = ROLES[state // 2]
         opens = state % 2 == 0 or not found or found[-1][0] != role
         if opens:
             found.append((role, []))
             line = line[end:] if symbol >= 4 else line
         if line:
-            found[-1][1].append(line)
+            found[-1][1].append(gap + line if found[-1][1] else line)
     return [(role, "\n".join(parts)) for role, parts in found]
 
 

@@ -193,3 +193,11 @@ def test_transcripts(spark):
     got = {r.id: r for r in transcripts.parse_transcripts(spark.createDataFrame(rows, "id long, text string, chat string")).collect()}
     assert [t.role for t in got[1].turns] == ["system", "user", "assistant", "user", "assistant"]
     assert got[1].turns[1].text == "What is it?\nIt is red." and got[2].chat == got[3].chat == ""
+
+
+def test_transcripts_keep_paragraphs():
+    # Made-up chat.
+    code = "Use this:\n\ndef f():\n    a = 1\n  \n\n    return a\n\nIt gives one."
+    text = f"\n\nUser: I have a list.\n\nIt is long.\n\nAssistant:\n\n{code}\n\n\nUser: Thanks.\n\n"
+    assert transcripts.turns(text, *transcripts.logs(*transcripts.first_guess())) == \
+        [("user", "I have a list.\n\nIt is long."), ("assistant", code), ("user", "Thanks.")]
