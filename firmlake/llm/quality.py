@@ -41,6 +41,10 @@ SCRIPTS = {
     "han": re.compile("[一-鿿]"), "kana": re.compile("[぀-ヿ]"),
     "hangul": re.compile("[가-힯]"), "devanagari": re.compile("[ऀ-ॿ]"),
 }
+# The number of the script of every UTF-16 unit.
+SCRIPT_OF_UNIT = np.full(1 << 16, len(SCRIPTS), dtype=np.uint8)
+for _number, _letters in enumerate(SCRIPTS.values()):
+    SCRIPT_OF_UNIT[[*map(ord, _letters.findall("".join(map(chr, range(0xD800)))))]] = _number
 
 # Rejection bands: the largest scaled distance below and above the median, in
 # distances between the quartiles.  The lower ones keep every clean text of a
@@ -48,6 +52,11 @@ SCRIPTS = {
 # noisy texts go, and 0 of 1,634 and 155 of 165 in the half held out.  The upper ones
 # are for texts in unknown characters, of which the labelled ones have none.
 BANDS = {"chars_per_token": (6.0, 8.0), "byte_share": (None, 12.0), "token_entropy": (2.5, None)}
+# Distances between the quartiles count as at least these, a little less than in ordinary
+# prose, so that texts which all fit alike, such as single lines without any byte pieces,
+# still have a band.
+SMALLEST_SPREADS = {"chars_per_token": 1.5, "byte_share": 0.12, "token_entropy": 0.28}
+FEWEST_TEXTS = 20
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FERTILITY = "n_tokens long, chars_per_token double, byte_share double, token_entropy double"
@@ -77,9 +86,10 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 def script_of(text: str) -> str:
     """The script with the most letters in the text."""
-    counts = {name: len(letters.findall(text)) for name, letters in SCRIPTS.items()}
-    best = max(counts, key=counts.get)
-    return best if counts[best] else "other"
+    units = np.frombuffer(text.encode("utf-16-le"), dtype="<u2")
+    counts = sum((np.bincount(SCRIPT_OF_UNIT[units[k:k + (1 << 20)]], minlength=len(SCRIPTS) + 1)
+                  for k in range(0, len(units), 1 << 20)), np.zeros(len(SCRIPTS) + 1, dtype=int))[:-1]
+    return [*SCRIPTS][counts.argmax()] if counts.any() else "other"
 
 
 def token_entropy(ids: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
@@ -118,35 +128,45 @@ def fertility(texts: list[str], model: bytes) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``group_key`` (language, else script), word counts and tokeniser fertility of every text."""
+    """``doc_id``, ``group_key`` (language, else script), ``script_key``, word counts and tokeniser fertility of every text."""
     def work(batch: pa.RecordBatch) -> dict:
         ids, texts, langs = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()
         texts = [t or "" for t in texts]
         counts = zip(*map(text_counts, texts))
         names = [part.split()[0] for part in COUNTS.split(",")]
-        keys = [lang if lang else f"script:{script_of(t)}" for lang, t in zip(langs, texts)]
-        return {"doc_id": ids, "group_key": keys, **dict(zip(names, map(list, counts))), **fertility(texts, model)}
+        scripts = [f"script:{script_of(t)}" for t in texts]
+        keys = [lang or script for lang, script in zip(langs, scripts)]
+        return {"doc_id": ids, "group_key": keys, "script_key": scripts, **dict(zip(names, map(list, counts))), **fertility(texts, model)}
 
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     return map_texts(docs.select("doc_id", "text", lang.alias("lang")), work,
-                     f"doc_id {dict(docs.dtypes)['doc_id']}, group_key string, {COUNTS}, {FERTILITY}")
+                     f"doc_id {dict(docs.dtypes)['doc_id']}, group_key string, script_key string, {COUNTS}, {FERTILITY}")
 
 
 def scaled_distances(measured: DataFrame) -> DataFrame:
-    """Adds ``<measure>_distance``: how far each measure lies from its language's median, in units of the band."""
-    usual = measured.where(F.col("n_words") >= MIN_WORDS)
-    medians = usual.groupBy("group_key").agg(*(F.percentile_approx(m, 0.5, 1000).alias(f"{m}_median") for m in BANDS))
+    """Adds ``<measure>_distance``: how far each measure lies from its language's median, in units of the band.
+
+    A language of fewer than ``FEWEST_TEXTS`` texts is judged by all texts in the same script.
+    """
+    usual = measured.where(F.col("n_words") >= MIN_WORDS) \
+        .withColumn("_key", F.explode(F.array_distinct(F.array("group_key", "script_key"))))
+    medians = usual.groupBy("_key").agg(F.count("*").alias("_texts"), *(
+        F.percentile_approx(m, 0.5, 1000).alias(f"{m}_median") for m in BANDS))
 
     def strayed(m: str):
         return (F.col(m) - F.col(f"{m}_median")) * F.sqrt(F.least("n_tokens", F.lit(STEADY_TOKENS)))
 
-    spreads = usual.join(medians, "group_key").groupBy("group_key").agg(*(
+    # The joined tables have one row per language or script.
+    spreads = usual.join(F.broadcast(medians), "_key").groupBy("_key").agg(*(
         F.percentile_approx(strayed(m), [0.25, 0.75], 1000).alias(m) for m in BANDS)) \
-        .select("group_key", *((F.col(m)[1] - F.col(m)[0]).alias(f"{m}_spread") for m in BANDS))
-    # A language whose texts all fit alike has no spread to judge by: its distances are NULL.
-    return measured.join(medians.join(spreads, "group_key"), "group_key", "left") \
-        .select(*measured.columns, *(F.when(F.col(f"{m}_spread") > 0, strayed(m) / F.col(f"{m}_spread"))
-                                     .alias(f"{m}_distance") for m in BANDS))
+        .select("_key", *(F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(least)).alias(f"{m}_spread")
+                          for m, least in SMALLEST_SPREADS.items()))
+    large = medians.where(F.col("_texts") >= FEWEST_TEXTS).select(F.col("_key").alias("_large"))
+    return measured.join(F.broadcast(large), F.col("group_key") == F.col("_large"), "left") \
+        .withColumn("_key", F.when(F.col("_large").isNotNull(), F.col("group_key")).otherwise(F.col("script_key"))) \
+        .join(F.broadcast(medians.join(spreads, "_key")), "_key", "left") \
+        .select(*(c for c in measured.columns if c != "script_key"),
+                *((strayed(m) / F.col(f"{m}_spread")).alias(f"{m}_distance") for m in BANDS))
 
 
 def judge(docs: DataFrame, model: bytes) -> DataFrame:

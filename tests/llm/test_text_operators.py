@@ -125,6 +125,19 @@ def test_quality_tells_noise_from_prose(spark):
     assert sum(got[k].kept for k in range(270, 300)) <= 3
 
 
+def test_quality_of_small_and_uniform_languages(spark):
+    rng = random.Random(10)
+    lines = [made_up_prose(rng, rng.randint(60, 400)).replace("\n", "") for _ in range(102)]
+    # Deliberately corrupted for the test: rare characters between the words, and stray marks after them.
+    rare = " ".join(w + " \U00013000\U00013001" for w in lines[100].split())
+    marked = " ".join(w + rng.choice(["***", "%%%", "&&&"]) for w in lines[101].split())
+    rows = [*((k, t, "en") for k, t in enumerate(lines[:100])), (200, rare, "en"), (201, marked, "xx"), (202, lines[101], "yy")]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), piece_model()).collect()}
+    assert got[200].byte_share_distance > 12 and not got[200].kept
+    assert not got[201].kept and got[202].kept
+    assert [quality.script_of(t) for t in ("", "1 \U0001f600", "aé я", "中文 a", "ひら中")] == ["other", "other", "latin", "han", "kana"]
+
+
 def test_mix(docs):
     sizes = {r.doc_id: len(WORD.findall(r.text or "")) for r in docs.collect()}
     rows = mixing.taken_words(mixing.mix(docs, slot_words=500)).collect()
