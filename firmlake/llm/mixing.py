@@ -142,10 +142,14 @@ def taken_words(mixed: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents as the mix takes them, with their columns unchanged: one row for each time one is taken.
 
+    The rows stand in the order of the schedule, each where its first word is taken.
     Where a target ends inside a document, its last copy holds only the words taken, joined by single spaces.
     """
     copies = mix(docs, **options).where("words > 0").groupBy("doc_id", "position", "repeat", "size") \
-        .agg(F.sum("words").alias("_words")).select(F.col("doc_id").alias("_id"), "_words", F.col("size").alias("_size"))
+        .agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot")) \
+        .select(F.col("doc_id").alias("_id"), "_words", F.col("size").alias("_size"), "_slot", "repeat", "position")
     text = F.col("_row")["text"]
     cut = F.array_join(F.slice(F.filter(F.split(text, "[ \t\n\x0b\f\r]+"), lambda w: w != ""), 1, F.col("_words")), " ")
-    return unpacked(packed_rows(docs).join(copies, "_id"), docs.columns, F.when(F.col("_words") < F.col("_size"), cut).otherwise(text))
+    order = ["_slot", "repeat", "position", "_id"]
+    laid = packed_rows(docs).join(copies, "_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    return unpacked(laid, docs.columns, F.when(F.col("_words") < F.col("_size"), cut).otherwise(text))

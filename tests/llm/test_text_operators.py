@@ -148,6 +148,11 @@ def test_mix(docs):
     mixed = mixing.mixed_documents(docs, slot_words=500)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in rows)
+    first = {}
+    for r in mixing.mix(docs, slot_words=500).where("words > 0").collect():
+        key = r.doc_id, r.repeat
+        first[key] = min(first.get(key, (r.slot, r.repeat, r.position)), (r.slot, r.repeat, r.position))
+    assert [r.doc_id for r in mixed.collect()] == [d for d, _ in sorted(first, key=lambda k: (first[k], k[0]))]
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
