@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm import encoding, language, linededup, mixing, neighbours, quality, sharding, simhash, urlfilter
+from firmlake.llm import encoding, language, linededup, mixing, neighbours, phrases, prefixes, quality, sharding, simhash, topk, urlfilter
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(read(spark, folder, "documents"), 8) \
         .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                 F.lit(None).cast("int").alias("grown_shard"))
+
+
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest whole-number inner products of every fiftieth vector."""
+    return topk.top_scores(read(spark, folder, "embeddings"), k=5, every=50).withColumn("rank", F.col("rank").cast("int"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the conversations, which share openings by the hundred, and what it would save to share them."""
+    turns = prefixes.numbered_turns(read(spark, folder, "conversations"))
+    return prefixes.prefix_tree(prefixes.with_shared_openings(turns))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in every language."""
+    return phrases.collocations(read(spark, folder, "documents"), most=2000, least=30)
