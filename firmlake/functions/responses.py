@@ -20,7 +20,7 @@ RETRIED_STATUSES = (500, 502, 503, 504)
 # Minimum stripped length of an HTML page that counts as a real answer.
 MIN_HTML_CHARS = 80
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -94,7 +94,7 @@ def _truthy(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
             .when(t == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
-            .when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double") != 0)
+            .when(t.rlike(NUMERIC_TYPE), F.try_variant_get(v, "$", "double") != 0)
             .when(t == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
             .otherwise(~F.to_json(v).isin("[]", "{}")))
 

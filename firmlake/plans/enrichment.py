@@ -20,6 +20,7 @@ from firmlake.functions.normalize import clean_siret, collapse_spaces, digits_on
 from firmlake.functions.responses import coarse_label, is_settled, response_label
 from firmlake.operators.batching import assign_batches, smallest_keys
 from firmlake.plans import registry
+from firmlake.sources.editions import publish
 from firmlake.sources.keyfiles import write_by_batch, write_key_batches
 from firmlake.sources.tables import read_table
 
@@ -239,8 +240,13 @@ def agreement_with_golden(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_export(spark: SparkSession, base_dir: str, out_dir: str, prefix: str = "siret_batch",
                  size: int = BATCH_SIZE) -> int:
-    """Export the lead keys as numbered batch files in a new folder; returns the file count."""
-    return write_key_batches(export_keys(registry.lead_list(spark, base_dir), size), out_dir, prefix)
+    """Export the lead keys as numbered batch files in place of those exported to ``out_dir`` before; returns the file count.
+
+    :func:`firmlake.sources.keyfiles.scan_key_files` reads the current files, and
+    :func:`firmlake.sources.editions.current_edition` names their folder.
+    """
+    batches = export_keys(registry.lead_list(spark, base_dir), size)
+    return publish(spark, out_dir, lambda folder: write_key_batches(batches, folder, prefix))
 
 
 def write_enrichment(spark: SparkSession, raw_responses: DataFrame, raw_dir: str, enriched_dir: str) -> DataFrame:

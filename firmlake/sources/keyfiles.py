@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.normalize import strip_unicode
+from firmlake.sources.editions import current_edition
 
 
 def _fs(spark: SparkSession, path: str):
@@ -17,25 +18,25 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_key_batches(batches: DataFrame, out_dir: str, prefix: str = "siret_batch",
-                      key: str = "siret") -> int:
+                      key: str = "siret", extend: bool = False) -> int:
     """Write one sorted text file of keys per ``batch_id`` and return the number of files."""
-    return write_by_batch(batches.select("batch_id", key), out_dir, prefix, "txt", key)
+    return write_by_batch(batches.select("batch_id", key), out_dir, prefix, "txt", key, extend)
 
 
-def write_by_batch(rows: DataFrame, out_dir: str, prefix: str, suffix: str, key: str) -> int:
+def write_by_batch(rows: DataFrame, out_dir: str, prefix: str, suffix: str, key: str, extend: bool = False) -> int:
     """Write one file per ``batch_id``, sorted by ``key``, as text (``txt``) or ``parquet``; returns the number of files.
 
     Each batch is written by one task (a batch is at most the batch size), into
     a staging folder this call creates inside ``out_dir``; the part files are
     then renamed to ``<prefix>_<batch:05d>.<suffix>`` and the staging folder
-    removed.  Batch files already in ``out_dir`` are never deleted: the call
-    refuses to mix a new export with an earlier one, so each export goes to a
-    new folder.
+    removed.  Batch files already in ``out_dir`` are never deleted or changed.
+    The call refuses to mix a new export with an earlier one, unless ``extend``
+    says that ``rows`` hold further batches of it.
     """
     spark = rows.sparkSession
     fs, root = _fs(spark, out_dir)
     jvm = spark.sparkContext._jvm
-    if fs.exists(root):
+    if fs.exists(root) and not extend:
         existing = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{prefix}_*.{suffix}"))
         if existing is not None and len(existing) > 0:
             raise FileExistsError(f"{out_dir} already holds {prefix}_*.{suffix} batch files")
@@ -52,7 +53,7 @@ def write_by_batch(rows: DataFrame, out_dir: str, prefix: str, suffix: str, key:
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for batch {batch_id}, found {len(parts)}")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{prefix}_{batch_id:05d}.{suffix}")
-        if not fs.rename(parts[0].getPath(), target):
+        if fs.exists(target) or not fs.rename(parts[0].getPath(), target):
             raise RuntimeError(f"could not move batch {batch_id} into place")
         count += 1
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
@@ -62,10 +63,12 @@ def write_by_batch(rows: DataFrame, out_dir: str, prefix: str, suffix: str, key:
 def scan_key_files(spark: SparkSession, in_dir: str, prefix: str = "siret_batch") -> DataFrame:
     """Read batch files back as ``(siret, batch_id)``.
 
+    Where exports replace each other (:mod:`firmlake.sources.editions`), the current one is read.
     Reads ``<prefix>_*.txt`` files (batch number from the file name) or, when
     there are none, the folder-per-batch layout ``batch_id=N/``.  Each
     non-empty line is one key, stripped of surrounding white space.
     """
+    in_dir = current_edition(spark, in_dir) or in_dir
     fs, _ = _fs(spark, in_dir)
     jvm = spark.sparkContext._jvm
     flat = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{in_dir.rstrip('/')}/{prefix}_*.txt"))

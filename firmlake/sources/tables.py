@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.sources.editions import replace_parquet
+
 ORDER_COL = "_pos"
 
 
@@ -66,11 +68,15 @@ def write_parquet(df: DataFrame, path: str, if_exists: str = "error") -> bool:
     """Write ``df`` as Parquet.
 
     ``if_exists="skip"`` leaves an existing output untouched and returns False;
-    ``"error"`` refuses to write over it.  Existing outputs are never deleted.
+    ``"error"`` refuses to write over it; ``"replace"`` publishes a new edition, which
+    :func:`firmlake.sources.editions.read_parquet` reads.  Existing outputs are never deleted.
     Returns True when the table was written.
     """
-    if if_exists not in ("skip", "error"):
-        raise ValueError("if_exists must be 'skip' or 'error'")
+    if if_exists not in ("skip", "error", "replace"):
+        raise ValueError("if_exists must be 'skip', 'error' or 'replace'")
+    if if_exists == "replace":
+        replace_parquet(df, path)
+        return True
     if if_exists == "skip" and output_exists(df.sparkSession, path):
         return False
     df.write.mode("errorifexists").parquet(path)
