@@ -25,6 +25,31 @@ def first_non_null_by_key(df: DataFrame, key: str, order: str = ORDER_COL,
     return df.groupBy(key).agg(*aggs)
 
 
+def first_value_states(df: DataFrame, key: str, edition: int, order: str = ORDER_COL,
+                       columns: Sequence[str] | None = None) -> DataFrame:
+    """What of ``df`` must be kept to find the first non-NULL values again once further rows arrive.
+
+    One row per ``key`` with, per column, its first non-NULL value and that value's place.
+    Rows of a lower ``edition`` come before those of a higher one.
+    """
+    cols = list(columns) if columns is not None else [c for c in df.columns if c not in (key, order)]
+    place = [F.lit(edition).alias("edition"), F.col(order).alias("at")]
+    return df.groupBy(key).agg(*[F.min(F.when(F.col(c).isNotNull(), F.struct(*place, F.col(c).alias("value")))).alias(c) for c in cols])
+
+
+def merge_first_values(states: Sequence[DataFrame], key: str) -> DataFrame:
+    """The states of several editions as one, without reading their rows again."""
+    out = states[0]
+    for state in states[1:]:
+        out = out.unionByName(state)
+    return out.groupBy(key).agg(*[F.min(c).alias(c) for c in out.columns if c != key])
+
+
+def first_values(states: DataFrame, key: str) -> DataFrame:
+    """What :func:`first_non_null_by_key` returns for all rows that went into ``states``."""
+    return states.select(key, *[F.col(c)["value"].alias(c) for c in states.columns if c != key])
+
+
 def union_ranked(frames: Sequence[DataFrame], order: str = ORDER_COL, rank_col: str = "_source_rank") -> DataFrame:
     """UNION ALL where list position sets priority: the order becomes (rank, order)."""
     ranked = [f.withColumn(order, F.struct(F.lit(i).alias("rank"), F.col(order).alias("pos")))

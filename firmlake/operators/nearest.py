@@ -1,7 +1,8 @@
 """The nearest of many points in the plane, exactly, by narrowing squares.
 
-The square around all points is cut into 8 x 8 cells, each of these again, and so
-on.  Every occupied cell knows the box around its points.  A query goes down level
+The plane is cut into 8 x 8 cells, each of these again, and so on.  Both axes are
+first cut into strips that hold equally many points, so a single far-away point
+leaves the others as finely divided as before.  Every occupied cell knows the box around its points.  A query goes down level
 by level and keeps the cells whose box can still hold its nearest point: those
 no farther than the far corner of the best box.  A handful of cells is left per
 query at each level, wherever points are dense or far away.
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUT = 8
+STRIPS = 64
 LEVELS = 5
 
 
@@ -25,6 +27,16 @@ def _length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _evenly(c: str, bounds: list[float]) -> Column:
+    """A coordinate's place from 0 to 1 where all strips between ``bounds`` are equally wide."""
+    bounds = sorted(set(bounds))
+    if len(bounds) == 1:
+        return F.lit(0.0)
+    strip = F.size(F.filter(F.lit(bounds[1:-1]).cast("array<double>"), lambda b: b <= F.col(c)))
+    low, high = F.get(F.lit(bounds), strip), F.get(F.lit(bounds), strip + 1)
+    return (strip + F.greatest(F.lit(0.0), F.least((F.col(c) - low) / (high - low), F.lit(1 - 1e-9)))) / (len(bounds) - 1)
+
+
 def nearest_points(queries: DataFrame, points: DataFrame, key: str, levels: int = LEVELS) -> DataFrame:
     """``(key, nearest, distance)`` for every row of ``queries`` with a position.
 
@@ -34,15 +46,17 @@ def nearest_points(queries: DataFrame, points: DataFrame, key: str, levels: int
     """
     queries = queries.where(_has_position()).select(key, "x", "y").checkpoint()
     places = points.where(_has_position()).groupBy("x", "y").agg(F.min(key).alias("nearest")).checkpoint()
-    x0, y0, x1, y1 = places.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
-    if x0 is None:
+    shares = [k / STRIPS for k in range(1, STRIPS)]
+    bounds = places.agg(*[f for c in ("x", "y") for f in (F.min(c), F.percentile_approx(c, shares), F.max(c))]).first()
+    if bounds[0] is None:
         return queries.select(key, F.lit(None).cast("string").alias("nearest"), F.lit(None).cast("double").alias("distance"))
-    side = max(x1 - x0, y1 - y0, 1.0) * (1 + 1e-9)
+    places = places.select("*", _evenly("x", [bounds[0], *bounds[1], bounds[2]]).alias("u"),
+                           _evenly("y", [bounds[3], *bounds[4], bounds[5]]).alias("v")).checkpoint()
 
     def cell(level: int) -> Column:
-        """Number of a point's cell: ``0`` for the whole square, then row and column on that level."""
+        """Number of a point's cell: ``0`` for the whole plane, then row and column on that level."""
         n = CUT ** level
-        return F.floor((F.col("y") - y0) / side * n) * n + F.floor((F.col("x") - x0) / side * n)
+        return F.floor(F.col("v") * n) * n + F.floor(F.col("u") * n)
 
     px, py = F.col("qx"), F.col("qy")
     at = queries.select(F.col("x").alias("qx"), F.col("y").alias("qy")).distinct().withColumn("cell", F.lit(0).cast("long"))

@@ -101,6 +101,16 @@ def enrich_responses(responses: DataFrame) -> DataFrame:
     return enrich_chosen(choose_responses(responses))
 
 
+def record_members(responses: DataFrame) -> DataFrame:
+    """``(queried_siret, member, value)``: the members of the first search hits, one row each.
+
+    The long form of :func:`records_to_table`, for payloads with any number of
+    different member names; a JSON null has a NULL value.
+    """
+    members = choose_responses(responses, lambda body: F.from_json(first_hit(body), "map<string,string>"))
+    return members.where(F.col("label") == "success").select(F.col("key").alias("queried_siret"), F.explode("hit").alias("member", "value"))
+
+
 def records_to_table(responses: DataFrame, names: list[str] | None = None) -> DataFrame:
     """First search hits as columns: the members ``names``, NULL where absent.
 
@@ -208,6 +218,10 @@ def response_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return records_to_table(responses(spark, base_dir))
 
 
+def response_record_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return record_members(responses(spark, base_dir))
+
+
 def keys_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     return pending_keys(exported_keys(spark, base_dir), responses(spark, base_dir))
 

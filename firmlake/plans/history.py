@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.normalize import pad_identifier, strip_unicode
+from firmlake.operators.sketches import distinct_sketches, running_distinct
 from firmlake.plans.quality import ESTABLISHMENT_COLUMNS, STAMP
 from firmlake.sources.tables import ORDER_COL, read_table
 
@@ -61,3 +62,9 @@ def versions_of_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def periods_of_certification(spark: SparkSession, base_dir: str) -> DataFrame:
     return certification_periods(read_table(spark, base_dir, "certifications"))
+
+
+def known_establishments_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of processing, how many extract rows, establishments and companies were known by its end (estimated)."""
+    est = read_table(spark, base_dir, "establishments").select(F.date_format(STAMP, "yyyy-MM").alias("month"), "siret", "siren")
+    return running_distinct(distinct_sketches(est, "month", ["siret", "siren"]), "month", ["siret", "siren"])

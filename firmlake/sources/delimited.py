@@ -3,9 +3,9 @@
 Reading keeps the difference between a NULL (an empty unquoted field) and
 empty text (``""``): the parser's NULL token is set to a character that never
 occurs, so only truly missing fields become NULL.  Quoted fields may contain
-the separator, doubled quotes and line breaks; with ``multiline`` (the
-default) each file is parsed by one task, so large inputs should come as many
-files.
+the separator, doubled quotes and line breaks.  A file with quoted line breaks is
+parsed by one task (``multiline``, the default); others can be read by several,
+and :func:`has_quoted_breaks` tells which is the case.
 """
 
 from __future__ import annotations
@@ -38,29 +38,39 @@ def header_line(spark: SparkSession, path: str) -> str:
     return first[0][0] if first else ""
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str | None = None, multiline: bool = True,
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on in the next line: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def scan_delimited(spark: SparkSession, path: str, sep: str | None = None, multiline: bool | None = True,
                    with_order: bool = False, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read a delimited file or folder with a header; every column is text.
 
     Values equal to one of ``null_tokens`` are read as NULL.
     Extra fields beyond the header are dropped and missing ones are NULL.
-    With ``with_order`` a ``_pos`` column restores file order: file name rank,
-    then row within the file; files are then parsed whole (one task each).
+    With ``with_order`` a ``_pos`` column restores file order: file name, block
+    of the file, then row in the block.  ``multiline=None`` looks for quoted line breaks
+    first, which reads the input once more, and splits large files if there are none.
     """
+    if multiline is None:
+        multiline = has_quoted_breaks(spark, path)
     header = header_line(spark, path)
     sep = sep or detect_separator(header)
     names = _split_header(header, sep)
     schema = ", ".join(f"`{n}` string" for n in names)
     reader = (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("nullValue", _NO_NULL_TOKEN).option("mode", "PERMISSIVE")
-              .option("multiLine", multiline or with_order).option("enforceSchema", True)
+              .option("multiLine", multiline).option("enforceSchema", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     df = reader.csv(path)
     if null_tokens:
         df = df.withColumns({n: null_tokens_to_null(F.col(f"`{n}`"), list(null_tokens)) for n in names})
     if with_order:
-        # A file is read by one task, so the running id grows with the rows of a file.
-        df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")))
+        # A block is read by one task, so the running id grows with the rows of a block.
+        df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                                            F.monotonically_increasing_id().alias("row")))
     return df
 
 
