@@ -8,7 +8,6 @@ probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ WINDOW = 256
 TRAIN_DOCUMENTS = 400  # per language
 TRAIN_WINDOWS = 4  # per document
 STEPS = 400
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -111,9 +109,10 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork:
     room = F.greatest(F.length("text") - WINDOW, F.lit(1))
     cuts = F.transform(F.sequence(F.lit(1), F.lit(TRAIN_WINDOWS)),
                        lambda i: F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id", i), room) + 1).cast("int"), F.lit(WINDOW)))
-    rows = usable.join(counts, "lang").where(early) \
+    # The windows are cut out before the ranking, so that whole texts are never shuffled.
+    rows = usable.join(counts, "lang").where(early).select("lang", "doc_id", cuts.alias("_cuts")) \
         .withColumn("_n", F.row_number().over(chosen)).where(F.col("_n") <= TRAIN_DOCUMENTS) \
-        .select("lang", F.explode(cuts).alias("cut")).orderBy("lang", "cut").toPandas()
+        .select("lang", F.explode("_cuts").alias("cut")).orderBy("lang", "cut").toPandas()
     languages = sorted(rows.lang.unique())
     network = ByteNetwork(languages)
     if len(languages) > 1:
@@ -130,7 +129,7 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """
     def work(batch: pa.RecordBatch) -> dict:
         texts = batch.column(1).to_pylist()
-        known = [k for k, t in enumerate(texts) if t and network.languages and LETTER.search(t)]
+        known = [k for k, t in enumerate(texts) if t and network.languages and any(map(str.isalpha, t))]
         names, scores = ["und"] * len(texts), np.zeros(len(texts))
         if known:
             data = [texts[k].encode() for k in known]

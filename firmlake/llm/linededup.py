@@ -312,5 +312,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines of :func:`repeated_lines` cut from ``text``; all rows and columns stay."""
     cut = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     text = F.col("_row")["text"]
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
+    lines = F.split(text, "\n")
+    # One number per line, in order: even for lines that stay, odd for the others.  array_join leaves NULLs out.
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
+    marks = F.sort_array(F.concat(F.transform(stay, lambda i: i * 2), F.transform("_lines", lambda i: i * 2 + 1)))
+    kept = F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when(mark % 2 == 0, line)), "\n")
     return unpacked(packed_rows(docs).join(cut, "_id", "left"), docs.columns, F.when(F.col("_lines").isNull(), text).otherwise(kept))

@@ -134,9 +134,10 @@ def mix(docs: DataFrame, size: Column | None = None, weights: tuple[int, ...] =
 
 
 def taken_words(mixed: DataFrame) -> DataFrame:
-    """One row per document of a mix: its ``size``, ``source_size``, ``target`` and the words ``taken`` in all."""
+    """One row per document of a mix: its ``size``, ``source_size``, ``target``, the words ``taken`` in all, and the
+    ``first_slot`` that takes some (NULL if none does)."""
     return mixed.groupBy("doc_id", "source", "position", "size", "source_size", "target") \
-        .agg(F.sum("words").alias("taken")).drop("source", "position")
+        .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")).drop("source", "position")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -3,8 +3,10 @@
 Balanced label propagation: every round, documents look for the shard that
 holds most of the documents they are linked with, and move there if a quota
 allows it.  The quota of a pair of shards is the number of documents that want
-to go the other way, plus the room left in the receiving shard.  A last step
-levels the shards exactly; it moves documents without links first.
+to go the other way, plus the room left in the receiving shard.  After these rounds
+every group that fits into a shard gathers where most of it is.  A last step
+levels the shards exactly; it moves documents without links first, and cuts a group
+only where it lies across the border between what stays and what moves.
 """
 
 from __future__ import annotations
@@ -62,6 +64,17 @@ def propagate(docs: DataFrame, links: DataFrame, shards: int, rounds: int = ROUN
     return placed
 
 
+def gather(placed: DataFrame, shards: int) -> DataFrame:
+    """Moves all rows of a ``unit`` that fits into a shard to the one that holds most of them."""
+    share = placed.count() / shards
+    home = placed.where((F.col("members") <= share)).groupBy("unit", "shard").agg(F.count("*").alias("votes")) \
+        .groupBy("unit").agg(F.max(F.struct("votes", _chance("unit", "shard").alias("c"), "shard")).alias("w")) \
+        .select("unit", F.col("w.shard").alias("home"))
+    alone = placed.where("unit is null")
+    return placed.where("unit is not null").join(home.hint("rebalance"), "unit", "left") \
+        .withColumn("shard", F.coalesce("home", "shard")).drop("home").unionByName(alone).checkpoint()
+
+
 def level(placed: DataFrame, shards: int) -> DataFrame:
     """``placed`` with shards whose row counts differ by one at most, and ``slot``, a gapless number from 0 in each."""
     bucket = F.when(F.col("unit").isNull(), F.pmod(F.xxhash64("row"), F.lit(BUCKETS)) + BUCKETS) \
@@ -100,4 +113,4 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
                        F.xxhash64(text).alias("_same")) \
         .withColumn("row", F.monotonically_increasing_id()).checkpoint()
     links = base.select("row", F.xxhash64("_same", "size", "text_crc32").alias("link"))
-    return level(propagate(base.drop("_same"), links, shards), shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+    return level(gather(propagate(base.drop("_same"), links, shards), shards), shards).select("doc_id", "size", "text_crc32", "shard", "slot")

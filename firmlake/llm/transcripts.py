@@ -152,5 +152,5 @@ def parse_transcripts(transcripts: DataFrame, model: tuple[np.ndarray, np.ndarra
                         pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])))
         return {**dict(zip(others, batch.columns)), "turns": rows, "chat": [render(p) for p in parsed]}
 
-    schema = ", ".join([*(f"{c} {kinds[c]}" for c in others), "turns array<struct<role:string,text:string>>", "chat string"])
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "turns array<struct<role:string,text:string>>", "chat string"])
     return map_texts(transcripts.select(*others, "text"), work, schema, [*others, "turns", "chat"])

@@ -93,8 +93,11 @@ def host_reputation(outcomes: DataFrame, two_label: tuple[str, ...] = TWO_LABEL_
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """``(host, good)``: a page is good if its text has some length and hardly any symbols; NULL without HTML."""
-    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;", " ")
+    """``(host, good)``: a page is good if its text has some length and hardly any symbols; NULL without HTML.
+
+    A script or style that isn't closed takes the rest of the page, as in a browser.
+    """
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b(?:.*?</\1>|.*)|<[^<>]*>|&[a-z]+;", " ")
     symbols = F.length(text) - F.length(F.translate(text, "#*$%|", ""))
     good = F.when(F.col("html").isNotNull(), ((F.length(text) >= 200) & (symbols <= 0.02 * F.length(text))).cast("int"))
     return pages.select(host_and_path(F.col("url"))[0].alias("host"), good.alias("good"))

@@ -145,6 +145,7 @@ def test_mix(docs):
     assert all(0 <= r.taken <= 3 * r["size"] for r in rows)
     for target, size in {(r.target, r.source_size) for r in rows}:
         assert abs(sum(r.taken for r in rows if (r.target, r.source_size) == (target, size)) - target) <= 1
+    assert all((r.first_slot is None) == (r.taken == 0) for r in rows)
     mixed = mixing.mixed_documents(docs, slot_words=500)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in rows)
@@ -156,6 +157,54 @@ def test_mix(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_targets_equal_a_plain_loop(spark):
+    sizes = {"a": 10, "b": 40_000, "B": 900, "é": 7000, "z": 0, None: 30_000}
+    names = sorted(filter(None, sizes)) + [None]
+    weights = {s: k % 3 + 1 for k, s in enumerate(names)}
+    want, total = {}, sum(sizes.values())
+    while True:
+        free = [s for s in names if s not in want]
+        left = (total - sum(want.values())) / sum(weights[s] for s in free) if free else 0
+        full = {s: 3.0 * sizes[s] for s in free if left * weights[s] > 3 * sizes[s]}
+        if not full:
+            break
+        want |= full
+    want |= {s: left * weights[s] for s in free}
+    sized = spark.createDataFrame([(k, s, n) for k, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
+    targets = mixing.source_targets(sized, (1, 2, 3), 3).checkpoint()
+    got = {r.source: r.target for r in targets.collect()}
+    assert got == pytest.approx(want)
+    # In every stretch of the schedule each source has its share of the slots, give or take a few.
+    slots = [r.source for r in mixing.schedule(targets, 100).orderBy("slot").collect()]
+    for start in range(0, len(slots) - 60, 7):
+        for source in set(slots):
+            assert abs(slots[start:start + 60].count(source) - 60 * want[source] / sum(want.values())) < 4
+
+
+def test_shards_keep_equal_texts_together(spark):
+    # Made-up texts: groups of copies next to single ones.
+    texts = [f"copy {g}" for g in range(60) for _ in range(2 + g % 9)] + ["many"] * 90 + [f"single {k}" for k in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    where = {}
+    for r in sharding.shard_documents(docs, 8).collect():
+        where.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert sum(len(s) > 1 for s in where.values()) <= 7
+
+
+def test_odd_columns_and_signs(spark):
+    parsed = transcripts.parse_transcripts(spark.createDataFrame([("User: hi", 3)], "text string, `my col` int")).first()
+    assert parsed["my col"] == 3
+    network = language.ByteNetwork(["aa", "bb"])
+    signs = spark.createDataFrame([(1, "½ ² 3 _"), (2, "a"), (3, None), (4, "")], "doc_id long, text string")
+    assert {r.doc_id for r in language.identify(signs, network).where("lang_pred = 'und'").collect()} == {1, 3, 4}
+
+
+def test_unclosed_scripts_take_one_pass(spark):
+    html = ["<script" * 300_000, "<" * 2_000_000, "good text " * 30 + "<script>x = '" + "#" * 500, "<b>" + "#*" * 200 + "</b>"]
+    pages = spark.createDataFrame([(k, "http://a.b/", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    assert [r.good for r in urlfilter.page_outcomes(pages).collect()] == [0, 1, 1, 0]
+
+
 def test_shards(docs):
     rows = sharding.shard_documents(docs, 8).collect()
     slots = [sorted(r.slot for r in rows if r.shard == k) for k in range(8)]
