@@ -6,9 +6,10 @@ every node the smallest label of its values; labels only decrease, and when a
 round changes nothing each node carries the smallest node id of its
 component.  A round is two aggregations and three joins, all partitioned by
 node, value or label, so no component, however large, is gathered in one
-aggregation.  The small table of labels per value is rebalanced before its join,
-which makes both sides plain shuffles: adaptive execution can then split the
-join for a contact value shared by very many firms.  Each round ends with pointer jumping (a node takes its
+aggregation.  The tables of labels per value and per label are rebalanced before
+their joins, which makes both sides plain shuffles: adaptive execution can then split
+the join for a contact value shared by very many firms, or for the label of a
+component that holds a large share of all nodes.  Each round ends with pointer jumping (a node takes its
 label's label), so the number of rounds grows with the logarithm of the
 graph's diameter in the common case rather than with the diameter.  The
 label table is checkpointed each round to cut the lineage.  The loop runs
@@ -39,7 +40,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         # larger and lies in the same component, so a long chain shortens
         # geometrically instead of by two hops per round.
         parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_plabel"))
-        updated = stepped.join(parents, F.col("label") == F.col("_parent"), "left") \
+        updated = stepped.join(parents.hint("rebalance"), F.col("label") == F.col("_parent"), "left") \
             .select(node, F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label"),
                     (F.col("_moved") | F.coalesce(F.col("_plabel") < F.col("label"), F.lit(False))).alias("_moved")) \
             .checkpoint(eager=True)

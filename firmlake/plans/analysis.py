@@ -9,6 +9,7 @@ from firmlake.functions.normalize import normalize_industry_code, pad_identifier
 from firmlake.operators.activity_model import fit_activity_model, predict_activity, text_features
 from firmlake.operators.consolidate import lookup_join
 from firmlake.operators.graph import component_sizes, connected_components
+from firmlake.session import checkpoint_dir
 from firmlake.sources.tables import read_table
 
 # Contact columns whose shared values link two certified firms.
@@ -46,7 +47,9 @@ def establishment_texts(est: DataFrame, units: DataFrame) -> DataFrame:
 
 def propose_activity_codes(est: DataFrame, units: DataFrame, codes: DataFrame) -> DataFrame:
     """Train on establishments whose code is in the lookup; propose codes for those without one."""
-    rows = establishment_texts(est, units)
+    checkpoint_dir(est.sparkSession)
+    # Fitting reads the rows several times, so the establishments are joined once.
+    rows = establishment_texts(est, units).checkpoint()
     known = codes.select(normalize_industry_code("code_naf").alias("industry_code"),
                          F.col("intitule_naf").alias("industry_description")) \
         .groupBy("industry_code").agg(F.min("industry_description").alias("industry_description"))

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Search-API answers with a repeated member name are valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lookup calls have side effects: do not run a task twice on purpose.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",

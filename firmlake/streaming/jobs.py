@@ -24,7 +24,7 @@ from firmlake.plans import enrichment, registry
 from firmlake.plans.quality import ESTABLISHMENT_COLUMNS, STAMP
 from firmlake.session import checkpoint_dir
 from firmlake.sources.tables import file_order, is_folder, read_table, table_path
-from firmlake.streaming.sink import commit_batch, latest_per_key, read_batches
+from firmlake.streaming.sink import commit_batch, compact, latest_per_key, read_batches
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, schema,
@@ -36,11 +36,13 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, schema,
     return reader.parquet(folder)
 
 
-def _run(df: DataFrame, mode: str, out_dir: str, checkpoint: str) -> None:
+def _run(df: DataFrame, mode: str, out_dir: str, checkpoint: str, keys: list[str]) -> None:
+    """Processes what has arrived, then merges the stored micro-batches to one row per ``keys``."""
     query = (df.writeStream.outputMode(mode)
              .foreachBatch(lambda batch, batch_id: commit_batch(batch, out_dir, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    compact(df.sparkSession, out_dir, keys)
 
 
 def fresh_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -57,7 +59,7 @@ TALLY_SCHEMA = "label string, key string, count bigint"
 def tally_outcomes(responses: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Running count of responses per (label, key), processed until the stream is drained."""
     labelled = responses.select("key", response_label("http_status", "body").alias("label"))
-    _run(labelled.groupBy("label", "key").agg(F.count(F.lit(1)).alias("count")), "update", out_dir, checkpoint)
+    _run(labelled.groupBy("label", "key").agg(F.count(F.lit(1)).alias("count")), "update", out_dir, checkpoint, ["label", "key"])
 
 
 def read_outcome_tally(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def _latest_rows(extract: DataFrame) -> DataFrame:
 
 def upsert_latest_establishments(extract: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep the newest row of every SIRET while extracts stream in."""
-    _run(_latest_rows(extract), "update", out_dir, checkpoint)
+    _run(_latest_rows(extract), "update", out_dir, checkpoint, ["siret"])
 
 
 def read_latest_establishments(spark: SparkSession, out_dir: str, schema) -> DataFrame:
@@ -105,6 +107,7 @@ def upsert_current_leads(extract: DataFrame, units: DataFrame, out_dir: str, che
     query = (_latest_rows(extract).writeStream.outputMode("update").foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    compact(extract.sparkSession, out_dir, ["siret"])
 
 
 def read_current_leads(spark: SparkSession, out_dir: str, lead_schema) -> DataFrame:
@@ -124,7 +127,7 @@ def track_settled_keys(responses: DataFrame, batches: DataFrame, out_dir: str, c
     settled = responses.select("key", response_label("http_status", "body").alias("label")) \
         .where(is_settled("label")).select(F.col("key").alias("siret"))
     done = settled.join(batches.select("siret", "batch_id"), "siret", "inner").dropDuplicates(["siret"])
-    _run(done, "append", out_dir, checkpoint)
+    _run(done, "append", out_dir, checkpoint, ["siret"])
 
 
 def read_batch_progress(spark: SparkSession, out_dir: str, batches: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ CHOSEN_SCHEMA = f"key string, response_id bigint, label string, hit struct<{enri
 
 def replay_responses(responses: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep, per key, the latest settled response (else the latest), as the log streams in."""
-    _run(enrichment.choose_responses(responses), "update", out_dir, checkpoint)
+    _run(enrichment.choose_responses(responses), "update", out_dir, checkpoint, ["key"])
 
 
 def read_replayed(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -76,9 +76,10 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return picked.select(*keys, *[F.col("_r")[c].alias(c) for c in values])
 
 
-def compact(spark: SparkSession, out_dir: str, schema: str, keys: list[str]) -> None:
-    """Write the latest row of every key to one merged folder; run it now and then, between streaming runs."""
+def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> None:
+    """Write the latest row of every key to one merged folder; the streaming jobs do so after each run."""
     folders = committed_batches(spark, out_dir)
     if len(folders) > 1:
+        schema = spark.read.parquet(folders[max(folders)]).schema
         latest_per_key(read_batches(spark, out_dir, schema), keys) \
             .write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/merged={max(folders):012d}-{uuid.uuid4().hex}")

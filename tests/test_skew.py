@@ -64,6 +64,16 @@ def test_hot_unit_join_is_split_and_exact(spark, medium, no_broadcast):
     assert sum(n for r, n in got.items() if r[0].startswith(hot)) >= est.count() // 2
 
 
+def test_one_giant_component(spark, no_broadcast):
+    from firmlake.operators.graph import connected_components
+    # A chain of 300 contacts, each shared by ten firms, and as many firms that share nothing.
+    rows = [(f"n{k:05d}", f"v{(k + step) // 10}") for k in range(3000) for step in (0, 5)]
+    ties = spark.createDataFrame(rows, "node string, value string")
+    alone = spark.range(3000).select(F.format_string("z%05d", "id").alias("node"))
+    got = {r.node: r.component for r in connected_components(ties.select("node").unionByName(alone), ties).collect()}
+    assert got == {f"n{k:05d}": "n00000" for k in range(3000)} | {f"z{k:05d}": f"z{k:05d}" for k in range(3000)}
+
+
 def test_hot_siret_changes_are_split_and_exact(spark, medium, no_broadcast):
     # One SIRET repeated in two thirds of the rows, with rising processing stamps.
     from firmlake.plans import quality

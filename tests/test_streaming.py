@@ -101,7 +101,7 @@ def test_response_streams_with_late_rows_and_restarts(spark, odd):
     assert_same_rows(jobs.read_outcome_tally(spark, tally[0]), con, reference_sql.load("stream_response_labels"))
     for _ in range(2):
         assert rows_of_spark(jobs.read_replayed(spark, replay[0])) == rows_of_spark(enrichment.enriched(spark, odd))
-        compact(spark, replay[0], jobs.CHOSEN_SCHEMA, ["key"])
+        compact(spark, replay[0], ["key"])
     assert len(committed_batches(spark, replay[0])) == 1
     assert_same_rows(jobs.read_batch_progress(spark, progress[0], batches), con,
                      reference_sql.load("batch_progress"))
