@@ -22,13 +22,14 @@ from firmlake.session import checkpoint_dir
 
 SAMPLE_ROWS = 10_000
 LISTS = 64
+LIST_ROWS = 50_000  # larger tables get more lists, so that a list keeps about this many rows
 SAMPLE_RECALL = 0.97
 BLOCK_COLUMNS = 16
-# Error rate of the test: a candidate goes if its distance exceeds the limit by this many deviations.
+# Error rate of the test: a candidate goes if its partial distance is this many deviations too large.
 CERTAINTY = 2.1
 POOL = 8  # times as many rows as wanted give the first limit
 # Share of candidates left from which on they are looked at one by one.
-FEW_LEFT = 0.05
+FEW_LEFT = 0.2
 GROUP_ROWS = 4096
 GROUP_QUERIES = 1024
 
@@ -78,36 +79,44 @@ def fit_lists(sample: np.ndarray, lists: int, k: int) -> tuple[np.ndarray, int]:
     return centres, int(needed[min(len(needed) - 1, int(SAMPLE_RECALL * len(needed)))]) + 1
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, row)`` pairs that may be among a query's ``k`` best."""
+def largest_part(columns: int, width: int) -> float:
+    """How much of a squared distance its first ``columns`` can hold after a random rotation, but for rare cases.
+
+    That share follows a beta distribution, whose mean and deviation are used here.
+    """
+    share = columns / width
+    return share + CERTAINTY * np.sqrt(2 * share * (1 - share) / (width + 2))
+
+
+def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """``(query, row)`` pairs that may be among a query's ``k`` best, and how many column values that took."""
     width = rows.shape[1]
     q, x = queries @ rotation, rows @ rotation
     q2, x2 = (q ** 2).sum(axis=1), (x ** 2).sum(axis=1)
     if len(rows) <= k:
-        return np.nonzero(np.ones((len(q), len(x)), dtype=bool))
-    part, limit = np.zeros((len(q), len(x))), None
+        return *np.nonzero(np.ones((len(q), len(x)), dtype=bool)), 0
+    part, limit, reached, read = np.zeros((len(q), len(x))), None, -np.inf, 0
     for cut in range(0, width, BLOCK_COLUMNS):
         end = min(cut + BLOCK_COLUMNS, width)
         a, b = q[:, cut:end], x[:, cut:end]
-        if limit is None:
+        read += part.size * (end - cut)
+        if part.ndim == 2:
             part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
-            # The k-th best score among the closest by the first columns is what the others have to reach.
+            # The k-th best score among the closest by the columns so far is what the others have to reach.
             pool = min(POOL * k, len(x))
             first = np.argpartition(part - x2, pool - 1, axis=1)[:, :pool]
             score = np.concatenate([np.einsum("qd,qkd->qk", q[s:s + 128], x[first[s:s + 128]]) for s in range(0, len(q), 128)])
-            limit = np.maximum(q2[:, None] + x2 - 2 * np.partition(score, pool - k, axis=1)[:, pool - k, None], 0)
-        elif part.ndim == 2:
-            part += (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
+            reached = np.maximum(reached, np.partition(score, pool - k, axis=1)[:, pool - k, None])
+            limit = np.maximum(q2[:, None] + x2 - 2 * reached, 0)
         else:
             part = part + ((a[i] - b[j]) ** 2).sum(axis=1)
-        slack = (1 + CERTAINTY / np.sqrt(end)) ** 2 if end < width else 1 + 1e-9
-        stay = part * (width / end) <= limit * slack + 1e-12
+        stay = part <= limit * (largest_part(end, width) + 1e-9) + 1e-12
         if part.ndim == 1:
             i, j, part, limit = i[stay], j[stay], part[stay], limit[stay]
         elif end == width or stay.mean() < FEW_LEFT:  # until then whole blocks of columns are the faster way
             i, j = np.nonzero(stay)
             part, limit = part[i, j], limit[i, j]
-    return i, j
+    return i, j, read
 
 
 def nearest(vectors: DataFrame, k: int = 20, every: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -126,7 +135,8 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, id_col: str = "vec
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = len(sample.v[0]) // 8
-    centres, probes = fit_lists(_matrix(sample.v, width), LISTS, k)
+    lists = min(SAMPLE_ROWS // 10, max(LISTS, packed.count() // LIST_ROWS))
+    centres, probes = fit_lists(_matrix(sample.v, width), lists, k)
     rotation = np.linalg.qr(np.random.default_rng(42).standard_normal((width, width)))[0]
 
     def assign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +170,7 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, id_col: str = "vec
         if some.empty or data.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         q, x = _matrix(some.v, width), _matrix(data.v, width)
-        i, j = scan(q, x, rotation, k + 1)
+        i, j, _ = scan(q, x, rotation, k + 1)
         ids = data.vec_id.to_numpy()
         score = np.concatenate([(q[i[s:s + 65536]] * x[j[s:s + 65536]]).sum(axis=1) for s in range(0, len(i), 65536)] or [np.zeros(0)])
         order = np.lexsort((ids[j], -score, i))

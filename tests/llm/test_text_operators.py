@@ -229,6 +229,18 @@ def test_neighbours(spark):
     assert hits / total >= 0.9 and len(got) == total
 
 
+def test_far_vectors_are_abandoned_early():
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=(20, 64))
+    x = centre[rng.integers(0, 20, 3000)] + 0.7 * rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rotation = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    i, j, read = neighbours.scan(x[:100], x, rotation, 21)
+    assert read < 0.7 * 100 * 3000 * 64
+    found, best = set(zip(i.tolist(), j.tolist())), np.argsort(-(x[:100] @ x.T), axis=1)[:, :21]
+    assert np.mean([(q, r) in found for q in range(100) for r in best[q].tolist()]) > 0.95
+
+
 def test_language_held_out(spark):
     rng = random.Random(6)
     # Made-up languages: different syllables.
