@@ -20,6 +20,8 @@ from firmlake.session import checkpoint_dir
 ROUNDS = 3
 # How far a shard may fill beyond its share while documents still move.
 SLACK = 0.02
+CROWD = 1000  # members from which on a group is numbered in several parts
+PARTS = 64
 
 
 def _chance(*parts: str | Column) -> Column:
@@ -77,8 +79,9 @@ def gather(placed: DataFrame, shards: int) -> DataFrame:
 
 def level(placed: DataFrame, shards: int) -> DataFrame:
     """``placed`` with shards whose row counts differ by one at most, and ``slot``, a gapless number from 0 in each."""
+    crowded = -1 - F.pmod(F.xxhash64("unit"), F.lit(1 << 40)) * PARTS - F.pmod(F.xxhash64("row"), F.lit(PARTS))
     bucket = F.when(F.col("unit").isNull(), F.pmod(F.xxhash64("row"), F.lit(BUCKETS)) + BUCKETS) \
-        .otherwise(F.pmod(F.xxhash64("unit"), F.lit(BUCKETS)))
+        .when(F.col("members") >= CROWD, crowded).otherwise(F.pmod(F.xxhash64("unit"), F.lit(BUCKETS)))
     load = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}  # one row per shard
     total = sum(load.values())
     goal = [total // shards + (k < total % shards) for k in range(shards)]

@@ -181,7 +181,9 @@ def test_targets_equal_a_plain_loop(spark):
             assert abs(slots[start:start + 60].count(source) - 60 * want[source] / sum(want.values())) < 4
 
 
-def test_shards_keep_equal_texts_together(spark):
+@pytest.mark.parametrize("crowd", [8, 1000])
+def test_shards_keep_equal_texts_together(spark, monkeypatch, crowd):
+    monkeypatch.setattr(sharding, "CROWD", crowd)
     # Made-up texts: groups of copies next to single ones.
     texts = [f"copy {g}" for g in range(60) for _ in range(2 + g % 9)] + ["many"] * 90 + [f"single {k}" for k in range(500)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
