@@ -110,7 +110,8 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork:
     cuts = F.transform(F.sequence(F.lit(1), F.lit(TRAIN_WINDOWS)),
                        lambda i: F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id", i), room) + 1).cast("int"), F.lit(WINDOW)))
     # The windows are cut out before the ranking, so that whole texts are never shuffled.
-    rows = usable.join(counts, "lang").where(early).select("lang", "doc_id", cuts.alias("_cuts")) \
+    # The counts are sent to all tasks: one row per language, of each of which the driver gets windows to train on.
+    rows = usable.join(F.broadcast(counts), "lang").where(early).select("lang", "doc_id", cuts.alias("_cuts")) \
         .withColumn("_n", F.row_number().over(chosen)).where(F.col("_n") <= TRAIN_DOCUMENTS) \
         .select("lang", F.explode("_cuts").alias("cut")).orderBy("lang", "cut").toPandas()
     languages = sorted(rows.lang.unique())
