@@ -1,320 +1,149 @@
-"""Removing lines that repeat an earlier line, by an exact set-similarity join.
+"""Removing lines that repeat an earlier line, by an exact set-similarity join in DataFrame operations.
 
 A line's tokens are its five-word shingles (the whole line, if it has fewer
 words).  Two lines match if their token sets have a Jaccard similarity of at
-least 0.8.  Tokens are ordered by rarity over all documents; two matching lines
-then share a token among the first fifth of either (prefix filter).  Lines that
-meet at such a token are compared unless their lengths or the token's places
-rule a match out (length and positional filters).
-
-Lines equal to one seen in the same task are settled there, so a line that
-stands in very many documents reaches the join only once per task.
+least 0.8.
+
+Equal lines are settled first, by an aggregation.  The tokens of every line that
+is left are ordered by how rare the word is that they begin with; two matching
+lines then share a token among the first fifth of either (prefix filter).  Lines
+that meet at such a token are compared unless their lengths or the token's places
+rule a match out (length and positional filters).  Large meetings are compared in
+blocks, by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.textbatch import packed_rows, unpacked
-from firmlake.session import checkpoint_dir
 
 SHINGLE = 5
-SIMILARITY = 0.8
-RARITY_BUCKETS = 1 << 16
-SEEN_LINES = 500_000
-PIECE_BYTES = 1 << 20
-COMPARED = 64  # lines at one token that are looked at one by one before their texts are fetched
-
-BYTE_VALUE = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64)
-BYTE_VALUE[list(b" \t\n\v\f\r")] = 0
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(max(n - 1, 0), FACTOR)], dtype=np.uint64)
-
-
-def _places(starts: np.ndarray, size: int) -> np.ndarray:
-    """0, 1, 2, ... counted anew from every start."""
-    return np.arange(size) - np.repeat(starts, np.diff(np.r_[starts, size]))
-
-
-def line_tokens(lines: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For text of several lines: numbers of the lines with words, a hash of each, and ``(place in that list,
-    token)`` of every shingle.  White space between words does not count."""
-    data = np.frombuffer(lines, dtype=np.uint8)
-    value = BYTE_VALUE[data]
-    inside = value != 0
-    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
-    none = np.zeros(0, dtype=np.int64)
-    if not len(starts):
-        return none, none.astype(np.uint64), none, none.astype(np.uint64)
-    place = _places(starts, len(data) - starts[0]) if starts[0] == 0 else _places(starts - starts[0], len(data) - starts[0])
-    word = _mix(np.add.reduceat(value[starts[0]:] * _powers(int(place.max()) + 1)[place], starts - starts[0]))
-    line = np.cumsum(data == 10)[starts]
-    first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-    at = _places(first, len(word))
-    key = _mix(np.add.reduceat(word * _powers(int(at.max()) + 1)[at], first))
-    power, token = _powers(SHINGLE), np.zeros(len(word), dtype=np.uint64)
-    for k in range(min(SHINGLE, len(word))):
-        same = line[k:] == line[:len(line) - k]
-        token[:len(word) - k] += np.where(same, word[k:] * power[k], np.uint64(0))
-    whole = np.r_[line[SHINGLE - 1:] == line[:-(SHINGLE - 1)], np.zeros(SHINGLE - 1, dtype=bool)][-len(word):] \
-        if len(word) >= SHINGLE else np.zeros(len(word), dtype=bool)
-    use = np.flatnonzero(whole | (at == 0))
-    number = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(word)]))
-    return line[first], key, number[use], _mix(token[use])
-
-
-def _pieces(text: str) -> Iterator[tuple[int, bytes]]:
-    """The text in parts of about ``PIECE_BYTES`` that end at line ends, each with the number of its first line."""
-    data, begin, line = text.encode(), 0, 0
-    while begin < len(data):
-        end = data.find(b"\n", begin + PIECE_BYTES)
-        part = data[begin:] if end < 0 else data[begin:end]
-        yield line, part
-        line += part.count(b"\n") + 1
-        begin += len(part) + 1
-
-
-def _batch_lines(batch: pa.RecordBatch):
-    """``line_tokens`` of small groups of documents: ``(doc ids, line numbers, keys, places, tokens)``."""
-    ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-    group, size = [], 0
-    for doc, text in zip(ids, texts):
-        for line, part in _pieces(text) if text and doc is not None else ():
-            group.append((doc, line, part))
-            size += len(part)
-            if size >= PIECE_BYTES:
-                yield _grouped(group)
-                group, size = [], 0
-    if group:
-        yield _grouped(group)
-
-
-def _grouped(group: list[tuple[int, int, bytes]]):
-    rows, keys, places, tokens = line_tokens(b"\n".join(part for _, _, part in group))
-    begins = np.cumsum([0, *(part.count(b"\n") + 1 for _, _, part in group[:-1])])
-    of = np.searchsorted(begins, rows, side="right") - 1
-    docs, lines = np.array([d for d, _, _ in group], dtype=np.int64), np.array([k for _, k, _ in group], dtype=np.int64)
-    return docs[of], lines[of] + rows - begins[of], keys, places, tokens
-
-
-def rarity(docs: DataFrame) -> np.ndarray:
-    """How often tokens occur, as powers of two, for 65,536 groups of tokens by their first 16 bits."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for *_, tokens in _batch_lines(batch):
-                total += np.bincount((tokens >> np.uint64(48)).astype(np.int64), minlength=RARITY_BUCKETS)
-        yield pa.RecordBatch.from_pydict({"bucket": np.arange(RARITY_BUCKETS), "times": total})
-
-    counted = docs.select("doc_id", "text").mapInArrow(count, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
-    found = counted.toPandas()  # at most RARITY_BUCKETS rows
-    times = np.zeros(RARITY_BUCKETS, dtype=np.int64)
-    times[found.bucket.to_numpy(dtype=np.int64)] = found.times
-    return np.log2(np.maximum(times, 1)).astype(np.uint64)
-
-
-def _ordered(places: np.ndarray, tokens: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct tokens of each line, rarest first, as numbers whose order is the order of rarity."""
-    ranked = (rare[(tokens >> np.uint64(48)).astype(np.int64)] << np.uint64(57)) | (tokens >> np.uint64(7))
-    order = np.lexsort((ranked, places))
-    places, ranked = places[order], ranked[order].view(np.int64)
-    new = np.r_[True, (places[1:] != places[:-1]) | (ranked[1:] != ranked[:-1])][:len(places)]
-    return places[new], ranked[new]
-
-
-# A line travels to each of its crowded tokens, so its token set is sent with 40 bits of every hash.
-TOKEN_BYTES = 5
-
-
-def _short(tokens: np.ndarray) -> bytes:
-    return tokens.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
-
-
-ENTRY = "token long, doc_id long, line int, line_key long, size int, place int"
-MEETING = "meeting long, doc_id long, line int, size int"
-
-
-def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """Rows of ``ENTRY``: for every line its prefix tokens (with half of its key), and its key as a token with size 0.
-
-    Lines equal to one at an earlier place in the same task come with size -1: they are repeats.
-    """
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, tuple[int, int]] = {}
-        for batch in batches:
-            for ids, lines, keys, places, tokens in _batch_lines(batch):
-                if len(seen) > SEEN_LINES:
-                    seen = {}
-                keys, fresh = keys.view(np.int64), np.ones(len(keys), dtype=bool)
-                for k, entry in enumerate(zip(keys.tolist(), zip(ids.tolist(), lines.tolist()))):
-                    key, at = entry
-                    if seen.setdefault(key, at) < at:
-                        fresh[k] = False
-                    else:
-                        seen[key] = at
-                places, tokens = _ordered(places, tokens, rare)
-                size = np.bincount(places, minlength=len(keys))
-                starts = np.cumsum(size) - size
-                place = np.arange(len(places)) - starts[places]
-                prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
-                use = fresh[places] & (place < prefix[places])
-                of = np.r_[places[use], np.arange(len(keys))]
-                kind = np.where(fresh, 0, -1)
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (
-                    np.r_[tokens[use], keys ^ np.where(fresh, 0, _mix(ids.view(np.uint64) + lines.view(np.uint64)).view(np.int64))],
-                    ids[of], lines[of].astype(np.int32), np.r_[keys[places[use]] & 0xFFFFFFFF, np.zeros(len(keys), dtype=np.int64)], np.r_[size[places[use]], kind].astype(np.int32),
-                    np.r_[place[use], np.zeros(len(keys), dtype=np.int64)].astype(np.int32))],
-                    names=[part.split()[0] for part in ENTRY.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, ENTRY)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of whole runs of equal values in the first column from sorted batches."""
-    rest = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        rest = table if rest is None else pa.concat_tables([rest, table])
-        token = rest.column(0).to_numpy()
-        cut = int(np.searchsorted(token, token[-1]))
-        if cut:
-            yield rest.slice(0, cut)
-            rest = rest.slice(cut).combine_chunks()
-    if rest is not None:
-        yield rest
-
-
-def _may_match(size: np.ndarray, place: np.ndarray, other_size: np.ndarray, other_place: np.ndarray) -> np.ndarray:
-    """Length and positional filter for two lines that share a token at these places."""
-    need = SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9
-    most = np.minimum(place, other_place) + np.minimum(size - place, other_size - other_place)
-    return (most >= need) & (np.minimum(size, other_size) >= SIMILARITY * np.maximum(size, other_size) - 1e-9)
-
-
-def _with_partner(token: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which entries (sorted by token) have another one at their token that they may match."""
-    keep = np.zeros(len(token), dtype=bool)
-    left, step = np.arange(len(token)), 1
-    while len(left := left[left + step < len(token)]) and len(left := left[token[left] == token[left + step]]):
-        if step > COMPARED:
-            # In a crowd nearly every line has a partner: it stays as it is.
-            keep[left] = keep[left + step] = True
-            keep |= np.isin(token, token[left])
-            break
-        ok = left[_may_match(size[left], place[left], size[left + step], place[left + step])]
-        keep[ok] = keep[ok + step] = True
-        step += 1
-    return keep
-
-
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps entries of tokens at which lines that may match meet, and repeats of equal lines (size -1)."""
-    for table in _runs(batches):
-        token, key, size = (table[c].to_numpy() for c in ("token", "line_key", "size"))
-        first = np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])]  # rows are sorted by token, key, place
-        # The same line of the same document can come twice, if a row is repeated; it is no repeat of itself.
-        doc, line = table["doc_id"].to_numpy(), table["line"].to_numpy()
-        head = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        repeat = (size == -1) | ((size == 0) & ((doc != doc[head]) | (line != line[head])))
-        keep, lines = repeat.copy(), np.flatnonzero((size > 0) & first)
-        keep[lines] = _with_partner(token[lines], size[lines].astype(np.int64), table["place"].to_numpy()[lines].astype(np.int64))
-        # Lines that are alike share many tokens: what meets at several tokens gets one name and is compared once.
-        met = np.flatnonzero(keep & ~repeat)
-        name = token.copy()
-        if len(met):
-            starts = np.flatnonzero(np.r_[True, token[met][1:] != token[met][:-1]])
-            group = np.add.reduceat(_mix((doc[met] * 1_000_003 + line[met]).view(np.uint64)), starts)
-            name[met] = np.repeat(group, np.diff(np.r_[starts, len(met)])).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (name, doc, line, np.where(repeat, -1, size).astype(np.int32))],
-                                         names=[part.split()[0] for part in MEETING.split(", ")])
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, line)`` of the lines that match an earlier line of the same meeting."""
-    for table in _runs(batches):
-        found, last, earlier = [], None, []
-        columns = (table[c].to_pylist() for c in ("meeting", "doc_id", "line", "size"))
-        for meeting, doc, line, size, data in zip(*columns, table["tokens"]):
-            if meeting != last:
-                last, earlier = meeting, []
-            if earlier and earlier[-1][2] == (doc, line):  # the same row once more
-                continue
-            own = set(np.frombuffer(data.as_py(), dtype=f"V{TOKEN_BYTES}").tolist())
-            for other, other_size, _ in earlier:
-                if min(size, other_size) >= SIMILARITY * max(size, other_size) - 1e-9 \
-                        and len(own & other) >= SIMILARITY / (1 + SIMILARITY) * (size + other_size) - 1e-9:
-                    found.append((doc, line))
-                    break
-            earlier.append((own, size, (doc, line)))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()),
-                                              pa.array([n for _, n in found], pa.int32())], names=["doc_id", "line"])
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lines)``: numbers, from 0, of the lines that match an earlier one.
+WORD_GROUPS_LOG2 = 14
+BLOCK = 64  # lines of a meeting that are gathered in one row, on average
+LINE_SPAN = 1 << 31  # more lines than a text can have
 
-    Earlier means a smaller ``doc_id``, or an earlier line of the same document,
-    whether that line is itself a repeat or not.  Lines without words never
-    match.  Documents without repeated lines, with a NULL id or a NULL text are
-    not listed.
+
+def _spaced(text: Column) -> Column:
+    """The text with a space for every other white space but line ends."""
+    for char in "\t\v\f\r":
+        text = F.replace(text, F.lit(char), F.lit(" "))
+    return text
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(_spaced(line), " "), "")
+
+
+def word_rarity(docs: DataFrame) -> Column:
+    """How often words occur in all documents, as powers of two, for 16,384 groups of words by their hash."""
+    word = F.explode(F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
+    counted = docs.select(word).where("word != ''").groupBy(_word_group(F.xxhash64("word")).alias("of")).count()
+    times = {r["of"]: r["count"] for r in counted.collect()}  # at most one row per group
+    return F.split(F.lit(",".join(str(times.get(k, 1).bit_length()) for k in range(1 << WORD_GROUPS_LOG2))), ",").cast("array<bigint>")
+
+
+def _word_group(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - WORD_GROUPS_LOG2).cast("int")
+
+
+def _tokens(words: Column, rarity: Column) -> Column:
+    """A line's distinct tokens, those that begin with the rarest word first."""
+    def token(word: Column, place: Column, hashes: Column) -> Column:
+        shingle = F.xxhash64(word, *(F.get(hashes, place + k) for k in range(1, SHINGLE)))
+        return F.shiftleft(F.get(rarity, _word_group(word)), 57).bitwiseOR(F.shiftrightunsigned(shingle, 7))
+
+    def shingles(hashes: Column) -> Column:
+        return F.slice(F.transform(hashes, lambda word, place: token(word, place, hashes)),
+                       F.lit(1), F.greatest(F.lit(1), F.size(hashes) - (SHINGLE - 1)))
+
+    return F.sort_array(F.array_distinct(_with(F.transform(words, lambda w: F.xxhash64(w)), shingles)))
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def first_lines(docs: DataFrame) -> DataFrame:
+    """``(words, doc_id, line)``: every different line with words, and the first place where it stands."""
+    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "_text")) \
+        .select("doc_id", "line", F.array_join(_words(F.col("_text")), " ").alias("words")).where("words != ''")
+    # One number for both parts of a place, so that the aggregation needs no sort.
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINE_SPAN).cast("decimal(10,0)") + F.col("line")
+    line = F.pmod("_place", F.lit(LINE_SPAN).cast("decimal(10,0)"))
+    return lines.groupBy("words").agg(F.min(place).alias("_place")) \
+        .select("words", ((F.col("_place") - line) / LINE_SPAN).cast("long").alias("doc_id"), line.cast("int").alias("line"))
+
+
+def _meetings(lines: DataFrame, rarity: Column) -> DataFrame:
+    """``(meeting, doc_id, line, lines, place)``: lines that share a token of their prefixes with a line of like length.
+
+    Lines that meet at several tokens meet once; ``place`` is that of the rarest such token.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    rare = rarity(docs)
-    met = _entries(docs, rare).repartition("token").sortWithinPartitions("token", "line_key", "doc_id", "line") \
-        .mapInArrow(_meetings, MEETING).checkpoint()
-    near = met.where("size > 0").distinct()
-    wanted = near.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch.column(2).is_valid())
-            batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1).field("text"), batch.column(2)], names=["doc_id", "text", "lines"])
-            asked = dict(zip(batch.column(0).to_pylist(), map(set, batch.column(2).to_pylist())))
-            for ids, lines, _, places, tokens in _batch_lines(batch):
-                places, tokens = _ordered(places, tokens, rare)
-                own = [k for k, (d, n) in enumerate(zip(ids.tolist(), lines.tolist())) if n in asked[d]]
-                ends = np.cumsum(np.bincount(places, minlength=len(ids)))
-                begins = np.r_[0, ends[:-1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own]), pa.array(lines[own].astype(np.int32)),
-                     pa.array([_short(tokens[begins[k]:ends[k]]) for k in own], pa.binary())],
-                    names=["doc_id", "line", "tokens"])
-
-    # The same shuffle of whole rows as in without_repeated_lines, so that Spark runs it once for both joins:
-    # an inner join, or taking the text from the row before Python does, would make it another one.
-    full = packed_rows(docs).join(wanted.withColumnRenamed("doc_id", "_id"), "_id", "left") \
-        .select(F.col("_id").cast("long"), F.when(F.col("lines").isNotNull(), F.col("_row")).alias("_row"), "lines") \
-        .mapInArrow(whole, "doc_id long, line int, tokens binary")
-    matched = near.join(full, ["doc_id", "line"]).select("meeting", "doc_id", "line", "size", "tokens") \
-        .repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
-    return met.where("size = -1").select("doc_id", "line").unionByName(matched) \
-        .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    tokens = lines.select("doc_id", "line", _tokens(F.split("words", " "), rarity).alias("tokens"))
+    entries = tokens.select("doc_id", "line", F.size("tokens").alias("size"),
+                            F.posexplode(F.slice("tokens", F.lit(1), F.floor(F.size("tokens") / 5).cast("int") + 1)).alias("place", "token"))
+    token = Window.partitionBy("token")
+    by_size = token.orderBy("size")
+    shared = entries.withColumn("lines", F.count("*").over(token)).where("lines > 1") \
+        .withColumn("meeting", F.bit_xor(F.xxhash64("doc_id", "line")).over(token)) \
+        .withColumn("shorter", F.lag("size").over(by_size)).withColumn("longer", F.lead("size").over(by_size)) \
+        .where("5 * shorter >= 4 * size or 5 * size >= 4 * longer")
+    return shared.groupBy("meeting", "lines", "doc_id", "line").agg(F.min("place").alias("place"))
+
+
+def _matches(earlier: Column, line: Column) -> Column:
+    size, other = F.size(line["tokens"]), F.size(earlier["tokens"])
+    before = (earlier["doc_id"] < line["doc_id"]) | ((earlier["doc_id"] == line["doc_id"]) & (earlier["line"] < line["line"]))
+    most = F.least(earlier["place"], line["place"]) + F.least(other - earlier["place"], size - line["place"])
+    return before & (5 * F.least(size, other) >= 4 * F.greatest(size, other)) & (9 * most >= 4 * (size + other)) \
+        & (9 * F.size(F.array_intersect(earlier["tokens"], line["tokens"])) >= 4 * (size + other))
+
+
+def near_repeats(docs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
+    """``(doc_id, line)`` of those of ``lines`` that match an earlier one without being equal to it."""
+    wanted = _meetings(lines, rarity).groupBy(F.col("doc_id").alias("_id")) \
+        .agg(F.collect_list(F.struct("meeting", "lines", "line", "place")).alias("_wanted"))
+    # The same shuffle of whole rows as in without_repeated_lines, so that Spark runs it once for both joins.
+    text = _with(F.split(F.col("_row")["text"], "\n"),
+                 lambda all_lines: F.transform("_wanted", lambda w: F.struct(w.alias("at"), F.get(all_lines, w["line"]).alias("text"))))
+    met = packed_rows(docs).join(wanted, "_id", "left").where("_wanted is not null") \
+        .select(F.col("_id").cast("long").alias("doc_id"), F.explode(text).alias("_line")) \
+        .select("_line.at.meeting", F.ceil(F.col("_line.at.lines") / BLOCK).cast("int").alias("blocks"),
+                F.struct("doc_id", "_line.at.line", "_line.at.place", _tokens(_words(F.col("_line.text")), rarity).alias("tokens")).alias("own"))
+    blocks = met.groupBy("meeting", F.pmod(F.xxhash64("own.doc_id", "own.line"), "blocks").cast("int").alias("block")) \
+        .agg(F.sort_array(F.collect_set("own")).alias("others"))
+    return met.select("meeting", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")) \
+        .join(blocks, ["meeting", "block"]) \
+        .where(F.exists("others", lambda earlier: _matches(earlier, F.col("own")))) \
+        .select("own.doc_id", "own.line").distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines of :func:`repeated_lines` cut from ``text``; all rows and columns stay."""
-    cut = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    """``docs`` without the lines that match an earlier one; all rows and columns stay.
+
+    Earlier means a smaller ``doc_id``, or an earlier line of the same document,
+    whether that line is itself a repeat or not.  Lines without words stay, and so
+    do rows with a NULL id or a NULL text.  Rows that share an id count as one
+    document: a repeated row is no repeat of itself, and where their texts differ,
+    lines with the same number stay or go together.
+    """
+    lines = first_lines(docs)
+    near = near_repeats(docs, lines, word_rarity(docs))
+    kept = lines.select("doc_id", "line").join(near, ["doc_id", "line"], "left_anti") \
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_kept"))
     text = F.col("_row")["text"]
-    lines = F.split(text, "\n")
-    # One number per line, in order: even for lines that stay, odd for the others.  array_join leaves NULLs out.
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
-    marks = F.sort_array(F.concat(F.transform(stay, lambda i: i * 2), F.transform("_lines", lambda i: i * 2 + 1)))
-    kept = F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when(mark % 2 == 0, line)), "\n")
-    return unpacked(packed_rows(docs).join(cut, "_id", "left"), docs.columns, F.when(F.col("_lines").isNull(), text).otherwise(kept))
+
+    def shortened(all_lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(all_lines) - 1)
+        stay = F.coalesce("_kept", F.array().cast("array<int>"))
+        # One number per line, in order: even for lines that stay, odd for the others.  array_join leaves NULLs out.
+        marks = F.sort_array(F.concat(F.transform(F.array_intersect(numbers, stay), lambda i: i * 2),
+                                      F.transform(F.array_except(numbers, stay), lambda i: i * 2 + 1)))
+        blank = lambda line: F.trim(_spaced(line)) == ""
+        return F.array_join(F.zip_with(all_lines, marks, lambda line, mark: F.when((mark % 2 == 0) | blank(line), line)), "\n")
+
+    return unpacked(packed_rows(docs).join(kept, "_id", "left"), docs.columns,
+                    F.when(F.col("_id").isNull(), text).otherwise(_with(F.split(text, "\n"), shortened)))
