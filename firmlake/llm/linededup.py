@@ -4,7 +4,7 @@ A line's tokens are its five-word shingles (the whole line, if it has fewer
 words).  Two lines match if their token sets have a Jaccard similarity of at
 least 0.8.
 
-Equal lines are settled first, by an aggregation.  The tokens of every line that
+Equal lines are settled first, by an aggregation of 96-bit hashes.  The tokens of every line that
 is left are ordered by how rare the word is that they begin with; two matching
 lines then share a token among the first fifth of either (prefix filter).  Lines
 that meet at such a token are compared unless their lengths or the token's places
@@ -14,6 +14,8 @@ blocks, by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from firmlake.llm.textbatch import packed_rows, unpacked
 
 SHINGLE = 5
 WORD_GROUPS_LOG2 = 14
-BLOCK = 64  # lines of a meeting that are gathered in one row, on average
+BLOCK = 512  # lines of a meeting that are gathered in one row, on average
 LINE_SPAN = 1 << 31  # more lines than a text can have
 
 
@@ -32,8 +34,18 @@ def _spaced(text: Column) -> Column:
     return text
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(_spaced(line), " "), "")
+def _single_spaced(line: Column) -> Column:
+    """The words of a line of :func:`_spaced` text with one space between them."""
+    return F.when(F.contains(line, F.lit("  ")), F.array_join(F.array_remove(F.split(line, " "), ""), " ")).otherwise(F.trim(line))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _word_group(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - WORD_GROUPS_LOG2).cast("int")
 
 
 def word_rarity(docs: DataFrame) -> Column:
@@ -44,12 +56,8 @@ def word_rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(times.get(k, 1).bit_length()) for k in range(1 << WORD_GROUPS_LOG2))), ",").cast("array<bigint>")
 
 
-def _word_group(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - WORD_GROUPS_LOG2).cast("int")
-
-
-def _tokens(words: Column, rarity: Column) -> Column:
-    """A line's distinct tokens, those that begin with the rarest word first."""
+def _tokens(line: Column, rarity: Column) -> Column:
+    """The distinct tokens of a single-spaced line, those that begin with the rarest word first."""
     def token(word: Column, place: Column, hashes: Column) -> Column:
         shingle = F.xxhash64(word, *(F.get(hashes, place + k) for k in range(1, SHINGLE)))
         return F.shiftleft(F.get(rarity, _word_group(word)), 57).bitwiseOR(F.shiftrightunsigned(shingle, 7))
@@ -58,31 +66,41 @@ def _tokens(words: Column, rarity: Column) -> Column:
         return F.slice(F.transform(hashes, lambda word, place: token(word, place, hashes)),
                        F.lit(1), F.greatest(F.lit(1), F.size(hashes) - (SHINGLE - 1)))
 
-    return F.sort_array(F.array_distinct(_with(F.transform(words, lambda w: F.xxhash64(w)), shingles)))
+    return F.sort_array(F.array_distinct(_with(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), shingles)))
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def first_places(docs: DataFrame) -> DataFrame:
+    """``(_id, _first)``: for every document the numbers, from 0, of the lines with words that equal no earlier line."""
+    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line", "text")) \
+        .select("doc_id", "line", _single_spaced(F.col("text")).alias("text")).where("text != ''")
+    # One number for both parts of a place, so that the aggregation needs no sort.
+    span = F.lit(LINE_SPAN).cast("decimal(10,0)")
+    place = F.col("doc_id").cast("decimal(20,0)") * span + F.col("line")
+    line = F.pmod("place", span)
+    return lines.select(F.xxhash64("text").alias("key"), F.hash("text").alias("more"), place.alias("place")) \
+        .groupBy("key", "more").agg(F.min("place").alias("place")) \
+        .select(((F.col("place") - line) / LINE_SPAN).cast("long").alias("_id"), line.cast("int").alias("line")) \
+        .groupBy("_id").agg(F.collect_set("line").alias("_first"))
 
 
-def first_lines(docs: DataFrame) -> DataFrame:
-    """``(words, doc_id, line)``: every different line with words, and the first place where it stands."""
-    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "_text")) \
-        .select("doc_id", "line", F.array_join(_words(F.col("_text")), " ").alias("words")).where("words != ''")
-    # One number for both parts of a place, so that the aggregation needs no sort.
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINE_SPAN).cast("decimal(10,0)") + F.col("line")
-    line = F.pmod("_place", F.lit(LINE_SPAN).cast("decimal(10,0)"))
-    return lines.groupBy("words").agg(F.min(place).alias("_place")) \
-        .select("words", ((F.col("_place") - line) / LINE_SPAN).cast("long").alias("doc_id"), line.cast("int").alias("line"))
+def _texts_of(docs: DataFrame, wanted: DataFrame, column: str, number: Callable[[Column], Column]) -> DataFrame:
+    """``(doc_id, at, text)`` for every element of the lists in ``column``: the line whose number it holds.
+
+    The shuffle of whole rows is the same as in without_repeated_lines, so that Spark runs it once for all joins.
+    """
+    lines = _with(F.split(_spaced(F.col("_row")["text"]), "\n"),
+                  lambda found: F.transform(column, lambda at: F.struct(at.alias("at"), F.get(found, number(at)).alias("text"))))
+    return packed_rows(docs).join(wanted, "_id", "left").where(F.col(column).isNotNull()) \
+        .select(F.col("_id").cast("long").alias("doc_id"), F.explode(lines).alias("found")) \
+        .select("doc_id", "found.at", _single_spaced(F.col("found.text")).alias("text")).where("text != ''")
 
 
 def _meetings(lines: DataFrame, rarity: Column) -> DataFrame:
-    """``(meeting, doc_id, line, lines, place)``: lines that share a token of their prefixes with a line of like length.
+    """``(meeting, lines, doc_id, line, place)``: lines that share a token of their prefixes with a line of like length.
 
     Lines that meet at several tokens meet once; ``place`` is that of the rarest such token.
     """
-    tokens = lines.select("doc_id", "line", _tokens(F.split("words", " "), rarity).alias("tokens"))
+    tokens = lines.select("doc_id", F.col("at").alias("line"), _tokens(F.col("text"), rarity).alias("tokens"))
     entries = tokens.select("doc_id", "line", F.size("tokens").alias("size"),
                             F.posexplode(F.slice("tokens", F.lit(1), F.floor(F.size("tokens") / 5).cast("int") + 1)).alias("place", "token"))
     token = Window.partitionBy("token")
@@ -102,23 +120,30 @@ def _matches(earlier: Column, line: Column) -> Column:
         & (9 * F.size(F.array_intersect(earlier["tokens"], line["tokens"])) >= 4 * (size + other))
 
 
-def near_repeats(docs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
-    """``(doc_id, line)`` of those of ``lines`` that match an earlier one without being equal to it."""
-    wanted = _meetings(lines, rarity).groupBy(F.col("doc_id").alias("_id")) \
+def near_repeats(docs: DataFrame, first: DataFrame, rarity: Column) -> DataFrame:
+    """``(_id, _near)``: numbers of those lines of :func:`first_places` that match an earlier one."""
+    wanted = _meetings(_texts_of(docs, first, "_first", lambda at: at), rarity).groupBy(F.col("doc_id").alias("_id")) \
         .agg(F.collect_list(F.struct("meeting", "lines", "line", "place")).alias("_wanted"))
-    # The same shuffle of whole rows as in without_repeated_lines, so that Spark runs it once for both joins.
-    text = _with(F.split(F.col("_row")["text"], "\n"),
-                 lambda all_lines: F.transform("_wanted", lambda w: F.struct(w.alias("at"), F.get(all_lines, w["line"]).alias("text"))))
-    met = packed_rows(docs).join(wanted, "_id", "left").where("_wanted is not null") \
-        .select(F.col("_id").cast("long").alias("doc_id"), F.explode(text).alias("_line")) \
-        .select("_line.at.meeting", F.ceil(F.col("_line.at.lines") / BLOCK).cast("int").alias("blocks"),
-                F.struct("doc_id", "_line.at.line", "_line.at.place", _tokens(_words(F.col("_line.text")), rarity).alias("tokens")).alias("own"))
-    blocks = met.groupBy("meeting", F.pmod(F.xxhash64("own.doc_id", "own.line"), "blocks").cast("int").alias("block")) \
-        .agg(F.sort_array(F.collect_set("own")).alias("others"))
-    return met.select("meeting", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")) \
-        .join(blocks, ["meeting", "block"]) \
-        .where(F.exists("others", lambda earlier: _matches(earlier, F.col("own")))) \
-        .select("own.doc_id", "own.line").distinct()
+    met = _texts_of(docs, wanted, "_wanted", lambda at: at["line"])
+    count = F.ceil(F.col("at.lines") / BLOCK).cast("int")
+    # Texts are smaller than tokens: they travel, and are split again where they are compared.
+    blocks = met.groupBy("at.meeting", count.alias("blocks"), F.pmod(F.xxhash64("doc_id", "at.line"), count).cast("int").alias("block")) \
+        .agg(F.sort_array(F.collect_set(F.struct("doc_id", "at.line", "at.place", "text"))).alias("own"))
+
+    def split(lines: str) -> Column:
+        return F.transform(lines, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["line"].alias("line"), x["place"].alias("place"),
+                                                     _tokens(x["text"], rarity).alias("tokens")))
+
+    def later(own: Column, others: Column) -> Column:
+        return F.transform(F.filter(own, lambda line: F.exists(others, lambda earlier: _matches(earlier, line))),
+                           lambda line: F.struct(line["doc_id"].alias("_id"), line["line"].alias("line")))
+
+    inside = blocks.where(F.size("own") > 1).select(F.explode(_with(split("own"), lambda own: later(own, own))).alias("found"))
+    large = blocks.where("blocks > 1")
+    across = large.select("meeting", "block", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("block != other") \
+        .join(large.select("meeting", F.col("block").alias("other"), F.col("own").alias("others")), ["meeting", "other"]) \
+        .select(F.explode(_with(split("own"), lambda own: _with(split("others"), lambda others: later(own, others)))).alias("found"))
+    return inside.unionByName(across).groupBy("found._id").agg(F.collect_set("found.line").alias("_near"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -130,20 +155,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     document: a repeated row is no repeat of itself, and where their texts differ,
     lines with the same number stay or go together.
     """
-    lines = first_lines(docs)
-    near = near_repeats(docs, lines, word_rarity(docs))
-    kept = lines.select("doc_id", "line").join(near, ["doc_id", "line"], "left_anti") \
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_kept"))
+    first = first_places(docs)
+    near = near_repeats(docs, first, word_rarity(docs))
+    none = F.array().cast("array<int>")
+    kept = first.join(near, "_id", "left").select("_id", F.array_except("_first", F.coalesce("_near", none)).alias("_kept"))
     text = F.col("_row")["text"]
 
-    def shortened(all_lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(all_lines) - 1)
-        stay = F.coalesce("_kept", F.array().cast("array<int>"))
+    def shortened(lines: Column) -> Column:
+        numbers, stay = F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_kept", none)
         # One number per line, in order: even for lines that stay, odd for the others.  array_join leaves NULLs out.
         marks = F.sort_array(F.concat(F.transform(F.array_intersect(numbers, stay), lambda i: i * 2),
                                       F.transform(F.array_except(numbers, stay), lambda i: i * 2 + 1)))
-        blank = lambda line: F.trim(_spaced(line)) == ""
-        return F.array_join(F.zip_with(all_lines, marks, lambda line, mark: F.when((mark % 2 == 0) | blank(line), line)), "\n")
+        return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when((mark % 2 == 0) | (F.trim(_spaced(line)) == ""), line)), "\n")
 
     return unpacked(packed_rows(docs).join(kept, "_id", "left"), docs.columns,
                     F.when(F.col("_id").isNull(), text).otherwise(_with(F.split(text, "\n"), shortened)))
