@@ -86,12 +86,15 @@ def first_places(docs: DataFrame) -> DataFrame:
 def _texts_of(docs: DataFrame, wanted: DataFrame, column: str, number: Callable[[Column], Column]) -> DataFrame:
     """``(doc_id, at, text)`` for every element of the lists in ``column``: the line whose number it holds.
 
-    The shuffle of whole rows is the same as in without_repeated_lines, so that Spark runs it once for all joins.
+    Whole rows are shuffled, as in without_repeated_lines, so that Spark runs that shuffle once for all joins: an
+    inner join, or reading the text from the row outside a lambda function, would make it another one.
     """
-    lines = _with(F.split(_spaced(F.col("_row")["text"]), "\n"),
-                  lambda found: F.transform(column, lambda at: F.struct(at.alias("at"), F.get(found, number(at)).alias("text"))))
-    return packed_rows(docs).join(wanted, "_id", "left").where(F.col(column).isNotNull()) \
-        .select(F.col("_id").cast("long").alias("doc_id"), F.explode(lines).alias("found")) \
+    def found(row: Column) -> Column:
+        return _with(F.split(_spaced(row["text"]), "\n"),
+                     lambda lines: F.transform(column, lambda at: F.struct(at.alias("at"), F.get(lines, number(at)).alias("text"))))
+
+    return packed_rows(docs).join(wanted, "_id", "left") \
+        .select(F.col("_id").cast("long").alias("doc_id"), F.explode(F.when(F.size(column) > 0, _with(F.col("_row"), found))).alias("found")) \
         .select("doc_id", "found.at", _single_spaced(F.col("found.text")).alias("text")).where("text != ''")
 
 
@@ -126,9 +129,11 @@ def near_repeats(docs: DataFrame, first: DataFrame, rarity: Column) -> DataFrame
         .agg(F.collect_list(F.struct("meeting", "lines", "line", "place")).alias("_wanted"))
     met = _texts_of(docs, wanted, "_wanted", lambda at: at["line"])
     count = F.ceil(F.col("at.lines") / BLOCK).cast("int")
-    # Texts are smaller than tokens: they travel, and are split again where they are compared.
-    blocks = met.groupBy("at.meeting", count.alias("blocks"), F.pmod(F.xxhash64("doc_id", "at.line"), count).cast("int").alias("block")) \
-        .agg(F.sort_array(F.collect_set(F.struct("doc_id", "at.line", "at.place", "text"))).alias("own"))
+    block = F.pmod(F.xxhash64("doc_id", "at.line"), count).cast("int")
+    # Texts are smaller than tokens: they travel, and are split again where they are compared.  Keys that are never
+    # NULL and a number of blocks that all parts read let Spark gather the blocks once for all of them.
+    blocks = met.groupBy(F.coalesce("at.meeting", F.lit(0)).alias("meeting"), F.coalesce(block, F.lit(0)).alias("block")) \
+        .agg(F.max(count).alias("blocks"), F.sort_array(F.collect_set(F.struct("doc_id", "at.line", "at.place", "text"))).alias("own"))
 
     def split(lines: str) -> Column:
         return F.transform(lines, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["line"].alias("line"), x["place"].alias("place"),
@@ -138,7 +143,7 @@ def near_repeats(docs: DataFrame, first: DataFrame, rarity: Column) -> DataFrame
         return F.transform(F.filter(own, lambda line: F.exists(others, lambda earlier: _matches(earlier, line))),
                            lambda line: F.struct(line["doc_id"].alias("_id"), line["line"].alias("line")))
 
-    inside = blocks.where(F.size("own") > 1).select(F.explode(_with(split("own"), lambda own: later(own, own))).alias("found"))
+    inside = blocks.where((F.size("own") > 1) & (F.col("blocks") > 0)).select(F.explode(_with(split("own"), lambda own: later(own, own))).alias("found"))
     large = blocks.where("blocks > 1")
     across = large.select("meeting", "block", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("block != other") \
         .join(large.select("meeting", F.col("block").alias("other"), F.col("own").alias("others")), ["meeting", "other"]) \
