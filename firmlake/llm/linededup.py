@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.textbatch import packed_rows, unpacked
+from firmlake.llm.textbatch import packed_rows
 
 SHINGLE = 5
 WORD_GROUPS_LOG2 = 14
@@ -164,8 +164,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     near = near_repeats(docs, first, word_rarity(docs))
     none = F.array().cast("array<int>")
     kept = first.join(near, "_id", "left").select("_id", F.array_except("_first", F.coalesce("_near", none)).alias("_kept"))
-    text = F.col("_row")["text"]
-
     def shortened(lines: Column) -> Column:
         numbers, stay = F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_kept", none)
         # One number per line, in order: even for lines that stay, odd for the others.  array_join leaves NULLs out.
@@ -173,5 +171,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
                                       F.transform(F.array_except(numbers, stay), lambda i: i * 2 + 1)))
         return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when((mark % 2 == 0) | (F.trim(_spaced(line)) == ""), line)), "\n")
 
-    return unpacked(packed_rows(docs).join(kept, "_id", "left"), docs.columns,
-                    F.when(F.col("_id").isNull(), text).otherwise(_with(F.split(text, "\n"), shortened)))
+    def row(old: Column) -> Column:
+        text = F.when(F.col("_id").isNull(), old["text"]).otherwise(_with(F.split(old["text"], "\n"), shortened))
+        return F.struct(*((text if c == "text" else old[c]).alias(c) for c in docs.columns))
+
+    return packed_rows(docs).join(kept, "_id", "left").select(F.inline(F.transform(F.array("_row"), row)))
