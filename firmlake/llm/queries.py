@@ -28,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that match an earlier line."""
-    return linededup.without_repeated_lines(read(spark, folder, "documents")).select("doc_id", "text")
+    return linededup.without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
