@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.textbatch import packed_rows, unpacked
-from firmlake.session import checkpoint_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -155,9 +154,9 @@ MEETING = "meeting long, doc_id long, line int, repeat boolean"
 
 
 def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
-    """Rows of ``ENTRY``: for every line its prefix tokens (with half of its key), and its key as a token with size 0.
+    """Rows of ``ENTRY``: for every line its prefix tokens.
 
-    Lines equal to one at an earlier place in the same task come with size -1: they are repeats.
+    Lines equal to one at an earlier place in the same task come once, with the measure -1: they are repeats.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple[int, int]] = {}
@@ -178,11 +177,12 @@ def _entries(docs: DataFrame, rare: np.ndarray) -> DataFrame:
                 place = np.arange(len(places)) - starts[places]
                 prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
                 use = fresh[places] & (place < prefix[places])
-                of, none = np.r_[places[use], np.arange(len(keys))], np.zeros(len(keys), dtype=np.int64)
-                spread = np.where(fresh, 0, _mix(ids.view(np.uint64) + lines.view(np.uint64)).view(np.int64))
+                stale = np.flatnonzero(~fresh)
+                of = np.r_[places[use], stale]
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in (
-                    np.r_[tokens[use], keys ^ spread], ids[of], np.r_[keys[places[use]] << 32, none] | lines[of],
-                    np.r_[size[places[use]] << 32 | place[use], np.where(fresh, 0, -1)])],
+                    np.r_[tokens[use], _mix((ids[stale] * 1_000_003 + lines[stale]).view(np.uint64)).view(np.int64)],
+                    ids[of], keys[of] << 32 | lines[of],
+                    np.r_[size[places[use]] << 32 | place[use], np.full(len(stale), -1)])],
                     names=[part.split()[0] for part in ENTRY.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, ENTRY)
@@ -251,13 +251,13 @@ def _meetings(entries: DataFrame, block: int) -> DataFrame:
         for table in _runs(batches):
             token, doc, at, measure = (table[c].to_numpy() for c in ("token", "doc_id", "line_at", "measure"))
             key, line, size, place = at >> 32, at & 0xFFFFFFFF, measure >> 32, measure & 0xFFFFFFFF
-            # Rows are sorted by token, and by key within a token.  The entries of a line's own key have no size.
+            # Rows are sorted by token, and by key within a token.  Equal lines meet at all their tokens, the rarest included.
             first = np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])]
             # The earliest of equal lines; the same line can come twice, if a row is repeated, and is no repeat of itself.
             starts = np.flatnonzero(first)
             order = np.lexsort((line, doc, np.cumsum(first)))
             head = np.repeat(order[starts], np.diff(np.r_[starts, len(first)]))
-            repeat = (measure == -1) | ((measure == 0) & ((doc != doc[head]) | (line != line[head])))
+            repeat = (measure == -1) | ((place == 0) & ((doc != doc[head]) | (line != line[head])))
             lines = np.unique(head[measure > 0])
             met = lines[_with_partner(token[lines], size[lines], place[lines])]
             again = np.flatnonzero(repeat)
@@ -277,16 +277,19 @@ def _meetings(entries: DataFrame, block: int) -> DataFrame:
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, line)`` of the lines that match an earlier line of the same meeting."""
+    """``(doc_id, line)`` of the lines that match an earlier line of the same meeting, or come without tokens."""
     for table in _runs(batches):
         found, last, earlier = [], None, []
         columns = (table[c].to_pylist() for c in ("meeting", "doc_id", "line"))
         for meeting, doc, line, data in zip(*columns, table["tokens"]):
+            if not (data := data.as_py()):  # known to be a repeat
+                found.append((doc, line))
+                continue
             if meeting != last:
                 last, earlier = meeting, []
             if earlier and earlier[-1][2] == (doc, line):  # the same row once more
                 continue
-            own = np.frombuffer(data.as_py(), dtype=f"V{TOKEN_BYTES}").tolist()
+            own = np.frombuffer(data, dtype=f"V{TOKEN_BYTES}").tolist()
             own, size = set(own), len(own)
             for other, other_size, _ in earlier:
                 if min(size, other_size) >= SIMILARITY * max(size, other_size) - 1e-9 \
@@ -307,29 +310,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     match.  Documents without repeated lines, with a NULL id or a NULL text are
     not listed.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
     rare = rarity(docs)
-    met = _meetings(_entries(docs, rare), BLOCK).checkpoint()
-    wanted = met.where("not repeat").groupBy("doc_id").agg(F.collect_set(F.struct("line", "meeting")).alias("lines"))
+    wanted = _meetings(_entries(docs, rare), BLOCK).groupBy("doc_id") \
+        .agg(F.collect_set(F.struct("line", "meeting", "repeat")).alias("lines"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1).field("text"), batch.column(2)], names=["doc_id", "text", "lines"])
-            asked: dict[tuple[int, int], list[int]] = {}
+            asked: dict[tuple[int, int], list[tuple[int, bool]]] = {}
             for doc, places in {d: x for d, x in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())}.items():
                 for at in places:
-                    asked.setdefault((doc, at["line"]), []).append(at["meeting"])
+                    asked.setdefault((doc, at["line"]), []).append((at["meeting"], at["repeat"]))
             for ids, lines, _, places, tokens in _batch_lines(batch):
                 places, tokens = _ordered(places, tokens, rare)
-                names = [asked.get(at, []) for at in zip(ids.tolist(), lines.tolist())]
-                own = np.repeat(np.arange(len(ids)), [len(x) for x in names])
+                own = [(k, *x) for k, at in enumerate(zip(ids.tolist(), lines.tolist())) for x in asked.get(at, ())]
+                of = np.array([k for k, _, _ in own], dtype=np.int64)
                 ends = np.cumsum(np.bincount(places, minlength=len(ids)))
                 begins = np.r_[0, ends[:-1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name for x in names for name in x], pa.int64()), pa.array(ids[own]), pa.array(lines[own].astype(np.int32)),
-                     pa.array([_short(tokens[begins[k]:ends[k]]) for k in own], pa.binary())],
+                    [pa.array([meeting for _, meeting, _ in own], pa.int64()), pa.array(ids[of]), pa.array(lines[of].astype(np.int32)),
+                     pa.array([b"" if repeat else _short(tokens[begins[k]:ends[k]]) for k, _, repeat in own], pa.binary())],
                     names=["meeting", "doc_id", "line", "tokens"])
 
     # The same shuffle of whole rows as in without_repeated_lines, so that Spark runs it once for both joins:
@@ -337,8 +338,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     full = packed_rows(docs).join(wanted.withColumnRenamed("doc_id", "_id"), "_id", "left") \
         .select(F.col("_id").cast("long"), F.when(F.col("lines").isNotNull(), F.col("_row")).alias("_row"), "lines") \
         .mapInArrow(whole, "meeting long, doc_id long, line int, tokens binary")
-    matched = full.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int")
-    return met.where("repeat").select("doc_id", "line").unionByName(matched) \
+    return full.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "line").mapInArrow(_matches, "doc_id long, line int") \
         .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
