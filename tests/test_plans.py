@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from firmlake.operators.batching import assign_batches
+from firmlake.operators.nearest import nearest_points
 from firmlake.plans import enrichment, quality, registry
 
 
@@ -61,3 +62,13 @@ def test_no_python_in_the_relational_jobs(spark, small):
 def test_latest_row_per_key_is_an_aggregation_not_a_window(spark, small):
     plan = plan_text(quality.current_establishments(spark, small))
     assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_nearest_points_gather_no_cells_per_query(spark):
+    points = spark.createDataFrame([(f"p{k:03d}", float(k % 20), float(k // 20)) for k in range(400)], "siret string, x double, y double")
+    # Every point is asked for three times, by rows that are all alike.
+    queries = points.selectExpr("siret", "x + 0.25 as x", "y", "explode(array(1, 2, 3)) as copy").drop("copy")
+    got = nearest_points(queries, points, "siret")
+    plan = plan_text(got)
+    assert "collect_list" not in plan
+    assert sorted(map(tuple, got.collect())) == sorted((f"p{k:03d}", f"p{k:03d}", 0.25) for k in range(400) for _ in range(3))
